@@ -177,16 +177,16 @@ def conform_types_all(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def quarantine_dump_rows(
-    spark: SparkSession, lines: DataFrame, parents: dict[str, DataFrame], max_rounds: int = 50
+    spark: SparkSession, parsed: DataFrame, parents: dict[str, DataFrame], max_rounds: int = 50
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Quarantine bad dump rows until no kept row references a quarantined one.
 
+    ``parsed`` holds ``copy_load`` rows (with the raw ``line``).
     Returns (quarantine, kept rows per table).  ``parents`` holds the typed
     tables the dump rows add to ('city', 'country').  Each round marks rows
     whose non-NULL foreign key matches neither the typed parent nor a kept
     dump row of the parent; rounds repeat until nothing changes, and each
     round's state is checkpointed to the shared folder to cut the lineage."""
-    parsed = dumps.parsed_lines(lines)
     rows = _candidate_rows(parsed)
     specs = WORLD
     # primary key: among rows without reasons, keys held more than once
@@ -240,20 +240,35 @@ def quarantine_dump_rows(
     return quarantine, kept
 
 
-def load_dump_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load the dumps into the existing tables, quarantining bad rows with their
-    reasons; publishes the quarantine and the new table versions together."""
-    parents = {n: read_table(spark, folder, n) for n in ("city", "country")}
-    current = {n: read_table(spark, folder, n) for n in WORLD}
-    quarantine, kept = quarantine_dump_rows(spark, read_table(spark, folder, "dump_lines"), parents)
+def publish_quarantine(
+    spark: SparkSession,
+    parsed: DataFrame,
+    parents: dict[str, DataFrame],
+    current: dict[str, DataFrame],
+    store: VersionStore,
+) -> DataFrame:
+    """Quarantine the parsed dump rows and publish, as one version, the
+    quarantine (with the raw lines) and each table with its kept dump rows
+    replacing the rows of the same key.  Returns the staged quarantine."""
+    quarantine, kept = quarantine_dump_rows(spark, parsed, parents)
     nxt = {}
     for name, spec in WORLD.items():
         key = list(spec.primary_key)
         nxt[name] = current[name].join(kept[name].select(*key), key, "left_anti").unionByName(
             kept[name].select(*current[name].columns)
         )
-    store = VersionStore(spark, root or job_folder(spark, "load_dump_quarantine"))
     version = store.next_version()
     staged = store.stage(version, {**nxt, "quarantine": quarantine})
     store.publish(version, list(staged))
-    return staged["quarantine"].select(*LOAD_KEY, "table_name", "reasons")
+    return staged["quarantine"]
+
+
+def load_dump_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the dumps into the existing tables, quarantining bad rows with their
+    reasons; publishes the quarantine and the new table versions together."""
+    parents = {n: read_table(spark, folder, n) for n in ("city", "country")}
+    current = {n: read_table(spark, folder, n) for n in WORLD}
+    parsed = dumps.parsed_lines(read_table(spark, folder, "dump_lines"))
+    store = VersionStore(spark, root or job_folder(spark, "load_dump_quarantine"))
+    staged = publish_quarantine(spark, parsed, parents, current, store)
+    return staged.select(*LOAD_KEY, "table_name", "reasons")

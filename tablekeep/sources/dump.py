@@ -105,11 +105,10 @@ def _section_bins(secs: DataFrame, encodings: DataFrame) -> DataFrame:
     )
 
 
-def route(lines: DataFrame) -> DataFrame:
-    """Every data line with its section: the columns of ``dump_split`` plus
-    ``header_line`` and the file's ``encoding``."""
-    marks = markers(lines).persist()
-    bins = broadcast_if_small(_section_bins(sections(marks, lines), file_encodings(marks)).persist())
+def route_with(lines: DataFrame, secs: DataFrame, encodings: DataFrame) -> DataFrame:
+    """Join ``lines`` to the sections ``secs`` (with the files' ``encodings``)
+    through line-number bins; the section table is broadcast when small."""
+    bins = broadcast_if_small(_section_bins(secs, encodings).persist())
     in_section = (F.col("line_no") > F.col("header_line")) & (F.col("line_no") <= F.col("last_line"))
     return (
         lines.withColumn("bin", F.floor(F.col("line_no") / BIN_LINES).cast("long"))
@@ -119,6 +118,13 @@ def route(lines: DataFrame) -> DataFrame:
     )
 
 
+def route(lines: DataFrame) -> DataFrame:
+    """Every data line with its section: the columns of ``dump_split`` plus
+    ``header_line`` and the file's ``encoding``."""
+    marks = markers(lines).persist()
+    return route_with(lines, sections(marks, lines), file_encodings(marks))
+
+
 def dump_split(lines: DataFrame) -> DataFrame:
     """One row per data line: file_name, line_no, table_name, columns, line
     (raw bytes) and terminated (the section has its terminator)."""
