@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.operators.changes import winners
-from tablekeep.operators.conform import conform_table
-from tablekeep.session import job_folder, read_table
+from tablekeep.operators.conform import conform_errors, conform_table
+from tablekeep.session import job_folder, materialize, read_table, spread
 from tablekeep.sources import dump
 from tablekeep.sources.versions import VersionStore
 from tablekeep.spec import CITY, WORLD, TableSpec
@@ -29,7 +29,7 @@ def decode_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """``copy_load`` over every routed data line (with header_line and line kept)."""
-    return dump.copy_load(dump.route(lines))
+    return dump.copy_load(dump.route(spread(lines)))
 
 
 def copy_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,18 +59,17 @@ def conform_country_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_errors(parsed: DataFrame) -> DataFrame:
-    """Every data line that cannot be loaded as it stands, with its errors."""
-    parse_errors = parsed.where(F.col("error").isNotNull()).select(
-        *LINE_KEY, "table_name", F.array(F.col("error")).alias("errors")
-    )
-    unknown = parsed.where(F.col("error").isNull() & ~F.col("table_name").isin(*WORLD)).select(
-        *LINE_KEY, "table_name", F.array(F.lit("unknown_table")).alias("errors")
-    )
-    out = parse_errors.unionByName(unknown)
+    """Every data line that cannot be loaded as it stands, with its errors:
+    the parse error, else the typing errors of its table, else
+    'unknown_table' for a section of another table.  One pass."""
+    errors = F.when(F.col("error").isNotNull(), F.array(F.col("error")))
     for spec in WORLD.values():
-        typed = conform_table(parsed, spec).where(F.size("errors") > 0)
-        out = out.unionByName(typed.select(*LINE_KEY, F.lit(spec.name).alias("table_name"), "errors"))
-    return out
+        errors = errors.when(F.col("table_name") == spec.name, conform_errors(spec))
+    errors = errors.otherwise(F.array(F.lit("unknown_table")))
+    return (
+        parsed.select(*LINE_KEY, "table_name", errors.alias("errors"))
+        .where(F.size("errors") > 0)
+    )
 
 
 def dump_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +111,7 @@ def merge_dump_rows(city: DataFrame, rows: DataFrame) -> DataFrame:
 def merge_dump_into_city(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Upsert the well-formed city rows of the dumps into city and publish it."""
     city = read_table(spark, folder, "city")
-    rows = conformed(parsed_lines(_lines(spark, folder)), CITY)
+    rows = materialize(conformed(parsed_lines(_lines(spark, folder)), CITY), "merge_dump_into_city", "typed")
     state = merge_dump_rows(city, rows)
     store = VersionStore(spark, root or job_folder(spark, "merge_dump_into_city"))
     store.write_version({"city": state})

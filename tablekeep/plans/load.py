@@ -18,7 +18,7 @@ from tablekeep.operators import stats
 from tablekeep.operators.conform import conform_table, conform_types
 from tablekeep.operators.schema import with_spec_comments
 from tablekeep.plans import dumps
-from tablekeep.session import job_folder, read_table
+from tablekeep.session import job_folder, materialize, read_table
 from tablekeep.sources.versions import VersionStore
 from tablekeep.spec import WORLD, TableSpec
 
@@ -84,7 +84,7 @@ def seed_from_lines(spark: SparkSession, lines: DataFrame, root: str) -> tuple[D
     Rules per table: 'parse' (copy_load errors), 'type' (conform errors), then
     on the clean rows 'not_null', the CHECKs, 'primary_key' (reported keys)
     and the foreign keys against the clean rows of the parent."""
-    parsed = dumps.parsed_lines(lines).persist()
+    parsed = materialize(dumps.parsed_lines(lines), "seed_load", "parsed")
     counts: list[tuple] = []
     clean: dict[str, DataFrame] = {}
     for spec in WORLD.values():
@@ -103,7 +103,6 @@ def seed_from_lines(spark: SparkSession, lines: DataFrame, root: str) -> tuple[D
         profile = analyze(staged)
         store.stage(version, {"_profile": profile})
         store.publish(version, [*staged, "_profile"])
-    parsed.unpersist()
     return report, ok
 
 
@@ -268,7 +267,7 @@ def load_dump_quarantine(spark: SparkSession, folder: str, root: str | None = No
     reasons; publishes the quarantine and the new table versions together."""
     parents = {n: read_table(spark, folder, n) for n in ("city", "country")}
     current = {n: read_table(spark, folder, n) for n in WORLD}
-    parsed = dumps.parsed_lines(read_table(spark, folder, "dump_lines"))
+    parsed = materialize(dumps.parsed_lines(read_table(spark, folder, "dump_lines")), "load_dump_quarantine", "parsed")
     store = VersionStore(spark, root or job_folder(spark, "load_dump_quarantine"))
     staged = publish_quarantine(spark, parsed, parents, current, store)
     return staged.select(*LOAD_KEY, "table_name", "reasons")

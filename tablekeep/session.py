@@ -58,11 +58,37 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/tablekeep/{job}/run-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, job: str, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under the work root and
+    read it back.
+
+    Used where several steps consume one expensive intermediate: it is
+    computed once, later filters cannot be pushed back into its expressions
+    (which would evaluate them again), and the lineage is cut, so a lost
+    executor costs a reread rather than a recomputation."""
+    path = f"{run_folder(df.sparkSession, job)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when its scan has fewer splits.
+
+    A large table already has one split per file block and is returned as is;
+    a small one (one Parquet row group, say) is dealt round-robin so that
+    CPU-heavy per-row work does not run in a single task."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
 
