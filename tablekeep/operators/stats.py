@@ -171,15 +171,18 @@ def table_stats(df: DataFrame, table_name: str, top: int = 5) -> DataFrame:
 
 
 def approx_stats(df: DataFrame, accuracy: int = 10_000, rsd: float = 0.01) -> DataFrame:
-    """One pass: exact rows and NULLs, HyperLogLog distinct counts and
-    quartiles (integral and floating columns) from a quantile sketch."""
+    """Exact rows and NULLs, HyperLogLog distinct counts and quartiles
+    (integral and floating columns) from a quantile sketch; no sampling.
+
+    Counts and quartiles come from one wide aggregate.  Distinct counts come
+    from one HyperLogLog grouped by column over the unpivoted (column, value)
+    pairs: a single sketch expression instead of one per column keeps the
+    aggregation buffer small, and each task still combines its rows per
+    column before the shuffle."""
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(df.schema.fields):
         c = f.name
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"n{i}"),
-            F.approx_count_distinct(c, rsd).alias(f"d{i}"),
-        ]
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
         if isinstance(f.dataType, INTEGRAL + FLOATING):
             q = F.percentile_approx(F.col(c).cast("double"), [0.25, 0.5, 0.75], accuracy)
             aggs.append(q.cast("array<double>").alias(f"q{i}"))
@@ -190,16 +193,41 @@ def approx_stats(df: DataFrame, accuracy: int = 10_000, rsd: float = 0.01) -> Da
             *[
                 F.struct(
                     F.lit(f.name).alias("column_name"),
+                    F.lit(i).alias("position"),
                     F.col(f"n{i}").alias("nulls"),
-                    F.col(f"d{i}").cast("long").alias("approx_distinct"),
                     F.col(f"q{i}").alias("quartiles"),
                 )
                 for i, f in enumerate(df.schema.fields)
             ]
         )
     )
-    return df.agg(*aggs).select(F.col("__rows").alias("rows"), stacked.alias("s")).select(
-        "s.column_name", "rows", "s.nulls", "s.approx_distinct", "s.quartiles"
+    scalars = df.agg(*aggs).select(F.col("__rows").alias("rows"), stacked.alias("s")).select("rows", "s.*")
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(f.name).alias("column_name"), _value_text(f.name, f.dataType).alias("value"))
+                for f in df.schema.fields
+            ]
+        )
+    )
+    distinct = (
+        df.select(pairs.alias("p"))
+        .select("p.*")
+        .groupBy("column_name")
+        .agg(F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"))
+    )
+    return (
+        scalars.join(distinct, "column_name", "left")
+        .select(
+            "column_name",
+            "rows",
+            "nulls",
+            F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct"),
+            "quartiles",
+            "position",
+        )
+        .orderBy("position")
+        .drop("position")
     )
 
 

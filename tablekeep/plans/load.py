@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tablekeep.operators import constraints as cons
 from tablekeep.operators import stats
-from tablekeep.operators.conform import conform_table, conform_types
+from tablekeep.operators.conform import conform_errors, conform_table, conform_types
 from tablekeep.operators.schema import with_spec_comments
 from tablekeep.plans import dumps
-from tablekeep.session import job_folder, materialize, read_table
+from tablekeep.session import job_folder, materialize, read_table, spread
 from tablekeep.sources.versions import VersionStore
 from tablekeep.spec import WORLD, TableSpec
 
@@ -85,15 +85,11 @@ def seed_from_lines(spark: SparkSession, lines: DataFrame, root: str) -> tuple[D
     on the clean rows 'not_null', the CHECKs, 'primary_key' (reported keys)
     and the foreign keys against the clean rows of the parent."""
     parsed = materialize(dumps.parsed_lines(lines), "seed_load", "parsed")
-    counts: list[tuple] = []
-    clean: dict[str, DataFrame] = {}
-    for spec in WORLD.values():
-        rows = parsed.where(F.col("table_name") == spec.name)
-        typed = conform_table(parsed, spec, keep=())
-        clean[spec.name] = typed.where(F.size("errors") == 0).drop("errors")
-        parse_n = rows.where(F.col("error").isNotNull()).count()
-        type_n = typed.where(F.size("errors") > 0).count()
-        counts += [(spec.name, "parse", parse_n), (spec.name, "type", type_n)]
+    counts = _parse_type_counts(parsed)
+    clean = {
+        spec.name: conform_table(parsed, spec, keep=()).where(F.size("errors") == 0).drop("errors")
+        for spec in WORLD.values()
+    }
     store = VersionStore(spark, root)
     version = store.next_version()
     staged = store.stage(version, {s.name: with_spec_comments(clean[s.name], s) for s in WORLD.values()})
@@ -106,6 +102,28 @@ def seed_from_lines(spark: SparkSession, lines: DataFrame, root: str) -> tuple[D
     return report, ok
 
 
+def _parse_type_counts(parsed: DataFrame) -> list[tuple]:
+    """('parse', 'type') counts per World table in one pass over the parsed rows."""
+    type_failed = F.lit(False)
+    for spec in WORLD.values():
+        type_failed = F.when(F.col("table_name") == spec.name, F.size(conform_errors(spec)) > 0).otherwise(type_failed)
+    per_table = (
+        parsed.where(F.col("table_name").isin(*WORLD))
+        .groupBy("table_name")
+        .agg(
+            F.count_if(F.col("error").isNotNull()).alias("parse"),
+            F.count_if(F.col("error").isNull() & type_failed).alias("type"),
+        )
+        .collect()
+    )
+    found = {r.table_name: r for r in per_table}
+    out = []
+    for name in WORLD:
+        row = found.get(name)
+        out += [(name, "parse", int(row.parse) if row else 0), (name, "type", int(row.type) if row else 0)]
+    return out
+
+
 def seed_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Seed the three tables from the dumps in one all-or-nothing load."""
     report, _ = seed_from_lines(spark, read_table(spark, folder, "dump_lines"), root or job_folder(spark, "seed_load"))
@@ -125,15 +143,15 @@ def analyze(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def analyze_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return analyze({n: read_table(spark, folder, n) for n in WORLD})
+    return analyze({n: spread(read_table(spark, folder, n)) for n in WORLD})
 
 
 def table_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.approx_stats(read_table(spark, folder, "city"))
+    return stats.approx_stats(spread(read_table(spark, folder, "city")))
 
 
 def column_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.histogram(read_table(spark, folder, "city"), "population")
+    return stats.histogram(spread(read_table(spark, folder, "city")), "population")
 
 
 # ---- quarantining dump rows -----------------------------------------------------
@@ -204,31 +222,33 @@ def quarantine_dump_rows(
             F.when(ok & F.coalesce("_dup", F.lit(False)), F.array(F.lit("primary_key"))).otherwise(F.col("reasons")),
         ).drop("_dup")
         rows[name] = df.checkpoint()
-    # foreign keys, to a fixed point
-    kept_before = sum(rows[name].where(F.size("reasons") == 0).count() for name in specs)
+    # foreign keys, to a fixed point, on a narrow graph of keys and references
+    graph = _key_graph(rows, specs).checkpoint()
+    parent_keys = _parent_keys(parents, specs).checkpoint()
+    kept_before = graph.where("ok").count()
     for _ in range(max_rounds):
-        kept = {name: rows[name].where(F.size("reasons") == 0) for name in specs}
-        new_rows = {}
-        for name, spec in specs.items():
-            df = rows[name]
-            for fk in spec.foreign_keys:
-                col, pcol = fk.columns[0], fk.parent_columns[0]
-                known = (
-                    parents[fk.parent].select(F.col(pcol).alias("_k"))
-                    .unionByName(kept[fk.parent].select(F.col(pcol).alias("_k")))
-                    .where(F.col("_k").isNotNull())
-                    .distinct()
-                    .withColumn("_known", F.lit(True))
-                )
-                df = df.join(known, df[col] == known["_k"], "left").drop("_k")
-                orphan = (F.size("reasons") == 0) & F.col(col).isNotNull() & F.col("_known").isNull()
-                df = df.withColumn("reasons", F.when(orphan, F.array(F.lit("foreign_key"))).otherwise(F.col("reasons"))).drop("_known")
-            new_rows[name] = df.checkpoint()
-        rows = new_rows
-        kept_after = sum(rows[name].where(F.size("reasons") == 0).count() for name in specs)
+        kept_keys = graph.where(F.col("ok") & F.col("key").isNotNull()).select(
+            F.col("table_name").alias("ref_table"), F.col("key").alias("ref")
+        )
+        known = parent_keys.unionByName(kept_keys).distinct().withColumn("known", F.lit(True))
+        flagged = graph.join(known, ["ref_table", "ref"], "left")
+        orphan = F.col("ok") & F.col("ref").isNotNull() & F.col("known").isNull()
+        graph = flagged.select(
+            "file_name", "line_no", "table_name", "key", "ref_table", "ref",
+            (F.col("ok") & ~orphan).alias("ok"),
+            (F.col("orphan") | orphan).alias("orphan"),
+        ).checkpoint()
+        kept_after = graph.where("ok").count()
         if kept_after == kept_before:
             break
         kept_before = kept_after
+    orphans = graph.where("orphan").select(*LOAD_KEY, F.lit(True).alias("_orphan"))
+    for name in specs:
+        rows[name] = (
+            rows[name].join(orphans, LOAD_KEY, "left")
+            .withColumn("reasons", F.when(F.col("_orphan"), F.array(F.lit("foreign_key"))).otherwise(F.col("reasons")))
+            .drop("_orphan")
+        )
     quarantine = None
     for name in specs:
         q = rows[name].where(F.size("reasons") > 0).select(*LOAD_KEY, "table_name", "reasons", "line")
@@ -239,6 +259,43 @@ def quarantine_dump_rows(
     return quarantine, kept
 
 
+def _key_graph(rows: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
+    """One narrow row per dump row: its own key (for single-column keys), the
+    table and key it references, and whether it is still kept.  Keys are
+    compared as text within a referenced table."""
+    parts = []
+    for name, spec in specs.items():
+        key = spec.primary_key[0] if len(spec.primary_key) == 1 else None
+        fk = spec.foreign_keys[0] if spec.foreign_keys else None
+        parts.append(
+            rows[name].select(
+                *LOAD_KEY,
+                F.lit(name).alias("table_name"),
+                (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("key"),
+                F.lit(fk.parent if fk else None).cast("string").alias("ref_table"),
+                (F.col(fk.columns[0]).cast("string") if fk else F.lit(None).cast("string")).alias("ref"),
+                (F.size("reasons") == 0).alias("ok"),
+                F.lit(False).alias("orphan"),
+            )
+        )
+    graph = parts[0]
+    for p in parts[1:]:
+        graph = graph.unionByName(p)
+    return graph
+
+
+def _parent_keys(parents: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
+    """(ref_table, ref) for every key of the typed parent tables."""
+    out = None
+    for spec in specs.values():
+        for fk in spec.foreign_keys:
+            keys = parents[fk.parent].select(
+                F.lit(fk.parent).alias("ref_table"), F.col(fk.parent_columns[0]).cast("string").alias("ref")
+            ).where(F.col("ref").isNotNull())
+            out = keys if out is None else out.unionByName(keys)
+    return out.distinct()
+
+
 def publish_quarantine(
     spark: SparkSession,
     parsed: DataFrame,

@@ -16,7 +16,7 @@ from tablekeep.operators import constraints as cons
 from tablekeep.operators import reads
 from tablekeep.operators.schema import column_comment as attach_comment
 from tablekeep.operators.schema import column_comments, evolve_schema
-from tablekeep.session import broadcast_if_small, job_folder, read_table, run_folder
+from tablekeep.session import broadcast_if_small, job_folder, materialize, read_table, run_folder, spread
 from tablekeep.sources import api
 from tablekeep.sources import json_lines as jl
 from tablekeep.sources.versions import VersionStore
@@ -280,8 +280,8 @@ def apply_city_changes(spark: SparkSession, folder: str, root: str | None = None
 
 
 def json_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Country records out of the API responses."""
-    return api.json_source(_t(spark, folder, "api_responses"))
+    """Country records out of the API responses (parsing is spread over the cores)."""
+    return api.json_source(spread(_t(spark, folder, "api_responses")))
 
 
 def api_skipped_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,7 +355,7 @@ def evolve_api_schema(spark: SparkSession, folder: str) -> DataFrame:
 def save_api_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Save the latest API record per code into country, touching only the
     entity's columns; publishes the next state and the NOT NULL violations."""
-    latest = api.latest_records(json_source(spark, folder)).select(*ENTITY)
+    latest = materialize(api.latest_records(json_source(spark, folder)).select(*ENTITY), "save_api_records", "latest")
     country = _t(spark, folder, "country").withColumn("population", F.col("population").cast("long"))
     others = [c for c in COUNTRY.column_names if c not in ENTITY]
     updated = (
@@ -370,8 +370,11 @@ def save_api_records(spark: SparkSession, folder: str, root: str | None = None)
         .unionByName(evolve_schema(added, COUNTRY).select(*COUNTRY.column_names).withColumn(
             "population", F.col("population").cast("long")))
     ).select(*COUNTRY.column_names)
-    flagged = cons.check_not_null(state, COUNTRY.not_null, ["code"])
-    store = _write_state(spark, "save_api_records", {"country": state, "not_null": flagged}, root)
+    store = VersionStore(spark, root or job_folder(spark, "save_api_records"))
+    version = store.next_version()
+    staged = store.stage(version, {"country": state})["country"]
+    store.stage(version, {"not_null": cons.check_not_null(staged, COUNTRY.not_null, ["code"])})
+    store.publish(version, ["country", "not_null"])
     return store.read("country")
 
 
