@@ -382,5 +382,5 @@ def column_comment(spark: SparkSession, folder: str, out: str | None = None) ->
     """Attach the declared description to country.gnp, write the table and
     list each column's comment as read back."""
     out = out or run_folder(spark, "column_comment")
-    attach_comment(_t(spark, folder, "country"), "gnp", GNP_COMMENT).write.mode("overwrite").parquet(out)
+    attach_comment(_t(spark, folder, "country"), "gnp", GNP_COMMENT).write.mode("errorifexists").parquet(out)
     return column_comments(spark, spark.read.parquet(out))

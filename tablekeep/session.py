@@ -70,7 +70,7 @@ def materialize(df: DataFrame, job: str, name: str) -> DataFrame:
     (which would evaluate them again), and the lineage is cut, so a lost
     executor costs a reread rather than a recomputation."""
     path = f"{run_folder(df.sparkSession, job)}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

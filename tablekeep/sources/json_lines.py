@@ -24,8 +24,8 @@ def json_objects(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 
 
 def write_json_lines(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Write a folder of JSON lines, one object per row."""
-    df.select(to_json_object(columns).alias("value")).write.mode("overwrite").text(path)
+    """Write a new folder of JSON lines, one object per row (an existing path is an error)."""
+    df.select(to_json_object(columns).alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_json_objects(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
