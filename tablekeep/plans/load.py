@@ -328,3 +328,29 @@ def load_dump_quarantine(spark: SparkSession, folder: str, root: str | None = No
     store = VersionStore(spark, root or job_folder(spark, "load_dump_quarantine"))
     staged = publish_quarantine(spark, parsed, parents, current, store)
     return staged.select(*LOAD_KEY, "table_name", "reasons")
+
+
+def load_summary(spark: SparkSession, parsed: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Per dump file and table: data lines, lines with a parse error, and lines
+    kept and quarantined by the quarantine load."""
+    quarantine, _ = quarantine_dump_rows(spark, parsed, parents)
+    held = quarantine.groupBy("file_name", "table_name").agg(F.count(F.lit(1)).alias("quarantined"))
+    lines = parsed.groupBy("file_name", "table_name").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(F.col("error").isNotNull()).alias("parse_errors"),
+    )
+    return lines.join(held, ["file_name", "table_name"], "left").select(
+        "file_name",
+        "table_name",
+        "data_lines",
+        "parse_errors",
+        (F.col("data_lines") - F.coalesce("quarantined", F.lit(0))).alias("kept"),
+        F.coalesce("quarantined", F.lit(0)).cast("long").alias("quarantined"),
+    )
+
+
+def dump_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One reconciliation row per dump file and World table of a quarantine load."""
+    parents = {n: read_table(spark, folder, n) for n in ("city", "country")}
+    parsed = materialize(dumps.parsed_lines(read_table(spark, folder, "dump_lines")), "dump_load_summary", "parsed")
+    return load_summary(spark, parsed.where(F.col("table_name").isin(*WORLD)), parents)

@@ -276,6 +276,15 @@ def apply_city_changes(spark: SparkSession, folder: str, root: str | None = None
     return store.read("city")
 
 
+def refused_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid deletes of the change batch that are refused because a country
+    names the city as its capital: change_id, id and the referencing code."""
+    capitals = broadcast_if_small(_capitals(spark, folder))
+    return ch.refused_deletes(_t(spark, folder, "city_changes"), capitals, "id").select(
+        "change_id", "id", "referenced_by"
+    )
+
+
 # ---- API payloads -----------------------------------------------------------
 
 

@@ -264,3 +264,19 @@ def test_column_histogram(spark, folder, tables):
 
 def test_continents_are_the_declared_seven():
     assert sorted(CONTINENTS) == sorted(COUNTRY.checks[0].values)
+
+
+def test_dump_load_summary(spark, folder, tables):
+    quarantined = Counter()
+    for fn, ln, table, reasons in _quarantine(tables).elements():
+        quarantined[(fn, table)] += 1
+    lines, parse = Counter(), Counter()
+    for fn, ln, table, cols, fields, error in ref.copy_load(tables["dump_lines"]):
+        if table in WORLD:
+            lines[(fn, table)] += 1
+            parse[(fn, table)] += error is not None
+    got = {(r.file_name, r.table_name): r for r in load.dump_load_summary(spark, folder).collect()}
+    assert set(got) == set(lines)
+    for key, r in got.items():
+        assert (r.data_lines, r.parse_errors, r.quarantined) == (lines[key], parse[key], quarantined[key])
+        assert r.kept == r.data_lines - r.quarantined
