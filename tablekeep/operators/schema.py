@@ -56,6 +56,6 @@ def with_spec_comments(df: DataFrame, spec: TableSpec) -> DataFrame:
 def column_comments(spark: SparkSession, df: DataFrame) -> DataFrame:
     """One row per column of ``df``: column_name and comment (NULL if none).
 
-    Only the schema is read; no table rows reach the driver."""
+    Only the schema is read; no table rows reach the Spark driver."""
     rows = [(f.name, f.metadata.get("comment")) for f in df.schema.fields]
     return spark.createDataFrame(rows, "column_name string, comment string")

@@ -58,7 +58,7 @@ def load_atomic_tables(
     staged files and publish only if no rule is violated.
 
     Returns one row per table and rule: (table_name, rule, violations, published).
-    The counts are the only data that reach the driver."""
+    The counts are the only data that reach the Spark driver."""
     store = VersionStore(spark, root)
     version = store.next_version()
     staged = store.stage(version, {s.name: with_spec_comments(tables[s.name], s) for s in specs})
