@@ -203,7 +203,8 @@ def quarantine_dump_rows(
     tables the dump rows add to ('city', 'country').  Each round marks rows
     whose non-NULL foreign key matches neither the typed parent nor a kept
     dump row of the parent; rounds repeat until nothing changes, and each
-    round's state is checkpointed to the shared folder to cut the lineage."""
+    round's state is written once to the shared work folder, which cuts the
+    lineage."""
     rows = _candidate_rows(parsed)
     specs = WORLD
     # primary key: among rows without reasons, keys held more than once
@@ -221,10 +222,10 @@ def quarantine_dump_rows(
             "reasons",
             F.when(ok & F.coalesce("_dup", F.lit(False)), F.array(F.lit("primary_key"))).otherwise(F.col("reasons")),
         ).drop("_dup")
-        rows[name] = df.checkpoint()
+        rows[name] = materialize(df, "quarantine", f"rows_{name}")
     # foreign keys, to a fixed point, on a narrow graph of keys and references
-    graph = _key_graph(rows, specs).checkpoint()
-    parent_keys = _parent_keys(parents, specs).checkpoint()
+    graph = materialize(_key_graph(rows, specs), "quarantine", "graph")
+    parent_keys = materialize(_parent_keys(parents, specs), "quarantine", "parent_keys")
     kept_before = graph.where("ok").count()
     for _ in range(max_rounds):
         kept_keys = graph.where(F.col("ok") & F.col("key").isNotNull()).select(
@@ -237,7 +238,8 @@ def quarantine_dump_rows(
             "file_name", "line_no", "table_name", "key", "ref_table", "ref",
             (F.col("ok") & ~orphan).alias("ok"),
             (F.col("orphan") | orphan).alias("orphan"),
-        ).checkpoint()
+        )
+        graph = materialize(graph, "quarantine", "graph")
         kept_after = graph.where("ok").count()
         if kept_after == kept_before:
             break
