@@ -35,20 +35,20 @@ def build_session(master: str | None = None, app_name: str = "tablekeep", **conf
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is ``spark.checkpoint.dir`` as the cluster names it.  Only a local
-    session without one gets a fresh folder of its own, so that tests and
-    single-machine runs work; a cluster session without the setting is an error.
-    """
+    It is ``spark.checkpoint.dir`` as the cluster names it (or the checkpoint
+    folder already set on the context).  Only a local session without either
+    gets a fresh folder of its own, so that tests and single-machine runs
+    work; a cluster session without the setting is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and jdir.isDefined():
+        return jdir.get().rstrip("/")
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tablekeep-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -22,9 +22,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tablekeep-test-")
+    builder = SparkSession.builder
     session = (
-        SparkSession.builder.master("local[4]")
+        builder.master("local[4]")
         .appName("tablekeep-tests")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.default.parallelism", "4")
@@ -32,9 +32,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablekeep-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
