@@ -9,6 +9,7 @@ from tablekeep.session import build_session
 
 
 def main(argv: list[str]) -> int:
+    """Run one command; returns the process exit status."""
     if len(argv) != 2 or argv[0] != "count-countries":
         print("usage: python -m tablekeep count-countries <folder>", file=sys.stderr)
         return 2

@@ -18,10 +18,12 @@ COUNT_UNIT = " pays"
 
 
 def flag_url(code2: Column) -> Column:
+    """The flag image URL for a two-letter code (never fetched)."""
     return F.concat_ws("", F.lit(FLAG_URL_PREFIX), code2, F.lit(FLAG_URL_SUFFIX))
 
 
 def population_label(population: Column) -> Column:
+    """The population in plain digits followed by ' habs'."""
     return F.concat_ws("", population.cast("bigint").cast("string"), F.lit(POPULATION_UNIT))
 
 
@@ -36,4 +38,5 @@ def card_columns(code2: Column, name: Column, continent: Column, population: Col
 
 
 def count_label(n: Column) -> Column:
+    """A count followed by ' pays'."""
     return F.concat_ws("", n.cast("string"), F.lit(COUNT_UNIT))

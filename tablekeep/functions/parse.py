@@ -53,6 +53,7 @@ def parse_numeric(text: Column, precision: int, scale: int) -> Column:
 
 
 def parse_boolean(text: Column) -> Column:
+    """Boolean from its accepted spellings, else NULL."""
     word = F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
     return F.when(word.isin(*TRUE_WORDS), F.lit(True)).when(word.isin(*FALSE_WORDS), F.lit(False))
 

@@ -37,6 +37,7 @@ def has_high_byte(line: Column) -> Column:
 
 
 def is_damaged(text: Column) -> Column:
+    """The text holds U+FFFD, whether decoded so or already present."""
     return F.instr(text, REPLACEMENT_CHAR) > 0
 
 
@@ -51,6 +52,7 @@ def copy_fields(text: Column) -> Column:
 
 
 def field_escape_ok(field: Column) -> Column:
+    """The field is NULL or all its backslashes start a known escape."""
     return (field == F.lit(COPY_NULL)) | field.rlike(VALID_ESCAPES)
 
 

@@ -28,6 +28,7 @@ def check_domain(df: DataFrame, predicate: Column, keys: Sequence[str]) -> DataF
 
 
 def domain_predicate(column: str, values: Sequence[str]) -> Column:
+    """``column`` IN ``values``; NULL when the column is NULL."""
     return F.col(column).isin(*values)
 
 

@@ -47,6 +47,7 @@ def column_comment(df: DataFrame, column: str, text: str) -> DataFrame:
 
 
 def with_spec_comments(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Attach every comment ``spec`` declares to ``df``'s columns."""
     for col in spec.columns:
         if col.comment and col.name in df.columns:
             df = column_comment(df, col.name, col.comment)

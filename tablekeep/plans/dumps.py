@@ -20,10 +20,12 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dump_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dump data line with the table and columns of its COPY section."""
     return dump.dump_split(_lines(spark, folder))
 
 
 def decode_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dump line decoded in its file's declared charset, with damage flags."""
     return dump.decode_text(_lines(spark, folder)).drop("non_ascii")
 
 
@@ -33,6 +35,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 
 def copy_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dump data line split into text fields, escapes undone, with its parse error."""
     return parsed_lines(_lines(spark, folder)).select(*dump.LOAD_COLUMNS)
 
 
@@ -47,14 +50,17 @@ def _conform(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 
 
 def conform_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean parsed city lines typed to the city spec, naming the columns that do not fit."""
     return _conform(spark, folder, WORLD["city"])
 
 
 def conform_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean parsed country lines typed to the country spec, naming the columns that do not fit."""
     return _conform(spark, folder, WORLD["country"])
 
 
 def conform_country_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean parsed country_language lines typed to their spec, naming the columns that do not fit."""
     return _conform(spark, folder, WORLD["country_language"])
 
 
@@ -73,14 +79,17 @@ def line_errors(parsed: DataFrame) -> DataFrame:
 
 
 def dump_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dump data line that cannot be loaded as it stands, with its errors."""
     return line_errors(parsed_lines(_lines(spark, folder)))
 
 
 def dump_section_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per COPY section: its table, columns, number of data lines and whether it ends with a terminator."""
     return dump.section_counts(_lines(spark, folder))
 
 
 def text_damage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dump file: declared encoding and counts of non-ASCII, damaged and UTF-8-looking lines."""
     return dump.damage_report(_lines(spark, folder))
 
 

@@ -143,14 +143,17 @@ def analyze(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def analyze_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact profile of every column of the three World tables."""
     return analyze({n: spread(read_table(spark, folder, n)) for n in WORLD})
 
 
 def table_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Cheap profile of city: exact counts, approximate distinct counts and quartiles."""
     return stats.approx_stats(spread(read_table(spark, folder, "city")))
 
 
 def column_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The 101 equal-depth bounds of city.population."""
     return stats.histogram(spread(read_table(spark, folder, "city")), "population")
 
 

@@ -90,6 +90,7 @@ def exists_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The repository's count on city: one row, every row counted."""
     return reads.count_rows(_t(spark, folder, "city"))
 
 
@@ -127,38 +128,46 @@ def country_listing_json(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def check_not_null_city(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs in the NOT NULL columns of city, one row per row and column."""
     return cons.check_not_null(_t(spark, folder, "city"), CITY.not_null, ["id"])
 
 
 def check_not_null_country(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs in the NOT NULL columns of country; nullable columns are never reported."""
     return cons.check_not_null(_t(spark, folder, "country"), COUNTRY.not_null, ["code"])
 
 
 def check_not_null_language(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs in the columns of country_language, all declared NOT NULL."""
     return cons.check_not_null(
         _t(spark, folder, "country_language"), COUNTRY_LANGUAGE.not_null, ["country_code", "language"]
     )
 
 
 def check_continent_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Country rows whose continent is not exactly one of the seven declared values."""
     return cons.check_domain(
         _t(spark, folder, "country"), cons.domain_predicate("continent", CONTINENTS), ["code", "continent"]
     )
 
 
 def check_pk_city(spark: SparkSession, folder: str) -> DataFrame:
+    """City ids held by more than one row, and the NULL ids, with their row counts."""
     return cons.check_primary_key(_t(spark, folder, "city"), CITY.primary_key)
 
 
 def check_pk_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Country codes held by more than one row, and the NULL codes, with their row counts."""
     return cons.check_primary_key(_t(spark, folder, "country"), COUNTRY.primary_key)
 
 
 def check_pk_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated (country_code, language) pairs and pairs with a NULL part, with row counts."""
     return cons.check_primary_key(_t(spark, folder, "country_language"), COUNTRY_LANGUAGE.primary_key)
 
 
 def check_fk_city_country(spark: SparkSession, folder: str) -> DataFrame:
+    """City rows whose non-NULL country_code names no country."""
     return cons.check_foreign_key(
         _t(spark, folder, "city"), ["country_code"], _t(spark, folder, "country"), ["code"],
         keys=["id", "country_code"],
@@ -166,12 +175,14 @@ def check_fk_city_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_fk_country_capital(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries whose non-NULL capital names no city."""
     return cons.check_foreign_key(
         _t(spark, folder, "country"), ["capital"], _t(spark, folder, "city"), ["id"], keys=["code", "capital"]
     )
 
 
 def check_fk_language_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Language rows whose non-NULL country_code names no country."""
     return cons.check_foreign_key(
         _t(spark, folder, "country_language"), ["country_code"], _t(spark, folder, "country"), ["code"],
         keys=["country_code", "language"],
@@ -299,10 +310,12 @@ def api_skipped_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def api_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """API responses that yield no readable records, with the problem."""
     return api.response_problems(_t(spark, folder, "api_responses"))
 
 
 def api_latest_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country code seen in the API, the most recently received record."""
     latest = api.latest_records(json_source(spark, folder))
     return latest.select("code", "code2", "name", "continent", "population", "received_at", "response_id")
 
