@@ -276,3 +276,15 @@ def test_cycle_publishes_then_a_bad_row_refuses(spark, scratch):
     assert store.latest_version() == 1 and store.read("child").count() == 2
     # the refused version number is reused by the next load
     assert store.next_version() == 2
+
+
+def test_json_array_file_reads_with_missing_fields(spark, scratch):
+    # a made-up listing response saved as one JSON array
+    path = f"{scratch}/listing.json"
+    with open(path, "w") as fh:
+        fh.write('[{"code":"QAA","code2":"AA","name":"A","continent":"Asia","population":5},\n {"code":"QAB"}, {}]')
+    schema = "code string, code2 string, name string, continent string, population bigint"
+    got = rows(jl.read_json_objects(spark, path, spark.createDataFrame([], schema).schema, multi_line=True))
+    assert got == sorted(
+        [("QAA", "AA", "A", "Asia", 5), ("QAB", None, None, None, None), (None, None, None, None, None)], key=repr
+    )
