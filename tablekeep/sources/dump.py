@@ -105,10 +105,18 @@ def _section_bins(secs: DataFrame, encodings: DataFrame) -> DataFrame:
     )
 
 
-def route_with(lines: DataFrame, secs: DataFrame, encodings: DataFrame) -> DataFrame:
+def route_with(
+    lines: DataFrame, secs: DataFrame, encodings: DataFrame, cached: list[DataFrame] | None = None
+) -> DataFrame:
     """Join ``lines`` to the sections ``secs`` (with the files' ``encodings``)
-    through line-number bins; the section table is broadcast when small."""
-    bins = broadcast_if_small(_section_bins(secs, encodings).persist())
+    through line-number bins; the section table is broadcast when small.
+
+    The small section table is cached for the size check and the join; it is
+    added to ``cached`` so that a caller running many batches can release it."""
+    table = _section_bins(secs, encodings).persist()
+    if cached is not None:
+        cached.append(table)
+    bins = broadcast_if_small(table)
     in_section = (F.col("line_no") > F.col("header_line")) & (F.col("line_no") <= F.col("last_line"))
     return (
         lines.withColumn("bin", F.floor(F.col("line_no") / BIN_LINES).cast("long"))
