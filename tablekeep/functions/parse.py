@@ -27,8 +27,6 @@ NEG_INF_TEXT = r"(?i)^ *-inf(inity)? *$"
 TRUE_WORDS = ("t", "tr", "tru", "true", "y", "ye", "yes", "on", "1")
 FALSE_WORDS = ("f", "fa", "fal", "fals", "false", "n", "no", "of", "off", "0")
 
-FLOAT_MAX = 3.4028234663852886e38
-
 
 def parse_integer(text: Column, spark_type: T.DataType) -> Column:
     """Whole number within the range of ``spark_type``, else NULL."""
@@ -87,7 +85,6 @@ def parse_value(text: Column, column: ColumnSpec) -> Column:
 
 
 __all__ = [
-    "FLOAT_MAX",
     "parse_boolean",
     "parse_char",
     "parse_integer",

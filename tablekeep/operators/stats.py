@@ -24,11 +24,6 @@ FLOATING = (T.FloatType, T.DoubleType)
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 TOP_BINS = 512
 
-STATS_COLUMNS = [
-    "table_name", "column_name", "rows", "nulls", "distinct_values", "min_num", "max_num",
-    "min_text", "max_text", "avg_bytes", "top_values", "top_counts",
-]
-
 
 def _value_text(c: str, dtype: T.DataType) -> Column:
     """The value as text: integers as digits, decimals with their scale,
