@@ -106,6 +106,44 @@ def refused_deletes(
     return deletes.join(references, key, "inner")
 
 
+def change_outcomes(
+    changes: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    blocked: DataFrame | None = None,
+    change_id: str = "change_id",
+    op: str = "op",
+) -> DataFrame:
+    """Every change of the batch, once per change id, with its ``outcome``:
+    'invalid' (unknown operation or no key), 'refused' (a delete of a key in
+    ``blocked``), 'applied' (the last applicable change of its key, which
+    decides its state) or 'superseded' (a later change of the key wins).
+
+    The last change per key is a partial aggregate; joining it back by change
+    id needs no window over a key's changes, so a hot key stays spread."""
+    once = changes.dropDuplicates([change_id]).withColumn("_reason", change_reason(op, key))
+    norm = normalized_op(F.col(op))
+    if blocked is not None:
+        flags = blocked.select(key).distinct().withColumn("_blocked", F.lit(True))
+        once = once.join(flags, key, "left")
+    else:
+        once = once.withColumn("_blocked", F.lit(None).cast("boolean"))
+    early = F.when(F.col("_reason").isNotNull(), F.lit("invalid")).when(
+        (norm == DELETE) & F.coalesce(F.col("_blocked"), F.lit(False)), F.lit("refused")
+    )
+    flagged = once.withColumn("_early", early)
+    last = (
+        flagged.where(F.col("_early").isNull())
+        .groupBy(key)
+        .agg(F.max_by(F.col(change_id), F.struct(*order_by)).alias("_last"))
+        .select(F.col("_last").alias(change_id), F.lit(True).alias("_applied"))
+    )
+    outcome = F.coalesce(
+        F.col("_early"), F.when(F.col("_applied"), F.lit("applied")).otherwise(F.lit("superseded"))
+    )
+    return flagged.join(last, change_id, "left").select(change_id, key, outcome.alias("outcome"))
+
+
 def delete_all(df: DataFrame) -> DataFrame:
     """The table emptied, keeping its columns and types."""
     return df.where(F.lit(False))

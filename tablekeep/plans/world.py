@@ -296,6 +296,13 @@ def refused_deletes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of the batch with its outcome: applied, superseded,
+    refused (a delete of a capital) or invalid."""
+    capitals = broadcast_if_small(_capitals(spark, folder))
+    return ch.change_outcomes(_t(spark, folder, "city_changes"), "id", CHANGE_ORDER, blocked=capitals)
+
+
 # ---- API payloads -----------------------------------------------------------
 
 
