@@ -288,3 +288,24 @@ def test_json_array_file_reads_with_missing_fields(spark, scratch):
     assert got == sorted(
         [("QAA", "AA", "A", "Asia", 5), ("QAB", None, None, None, None), (None, None, None, None, None)], key=repr
     )
+
+
+def test_change_outcomes(spark):
+    changes = _changes(
+        spark,
+        [
+            (1, T0, "save", 1, "a", None, None, None),
+            (2, T0 - dt.timedelta(hours=2), "save", 1, "late", None, None, None),  # happened earlier
+            (2, T0 - dt.timedelta(hours=2), "save", 1, "late", None, None, None),  # redelivered copy
+            (3, T0, "delete", 5, None, None, None, None),  # capital
+            (4, T0, "Delete ", 6, None, None, None, None),
+            (5, T0, None, 6, None, None, None, None),
+            (6, T0, "save", None, None, None, None, None),
+        ],
+    )
+    capitals = spark.createDataFrame([(5,)], "id bigint")
+    got = rows(ch.change_outcomes(changes, "id", ["changed_at", "change_id"], blocked=capitals))
+    assert got == sorted(
+        [(1, 1, "applied"), (2, 1, "superseded"), (3, 5, "refused"), (4, 6, "applied"), (5, 6, "invalid"), (6, None, "invalid")],
+        key=repr,
+    )
