@@ -227,18 +227,25 @@ def quarantine_dump_rows(
         ).drop("_dup")
         rows[name] = materialize(df, "quarantine", f"rows_{name}")
     # foreign keys, to a fixed point, on a narrow graph of keys and references
-    graph = materialize(_key_graph(rows, specs), "quarantine", "graph")
-    parent_keys = materialize(_parent_keys(parents, specs), "quarantine", "parent_keys")
+    # The typed parents never change, so they are joined once; each round then
+    # joins only against the kept dump keys, which shrink from round to round.
+    parent_keys = _parent_keys(parents, specs).withColumn("in_parent", F.lit(True))
+    graph = _key_graph(rows, specs).join(parent_keys, ["ref_table", "ref"], "left").withColumn(
+        "in_parent", F.coalesce("in_parent", F.lit(False))
+    )
+    graph = materialize(graph, "quarantine", "graph")
     kept_before = graph.where("ok").count()
     for _ in range(max_rounds):
-        kept_keys = graph.where(F.col("ok") & F.col("key").isNotNull()).select(
-            F.col("table_name").alias("ref_table"), F.col("key").alias("ref")
+        kept_keys = (
+            graph.where(F.col("ok") & F.col("key").isNotNull())
+            .select(F.col("table_name").alias("ref_table"), F.col("key").alias("ref"))
+            .distinct()
+            .withColumn("known", F.lit(True))
         )
-        known = parent_keys.unionByName(kept_keys).distinct().withColumn("known", F.lit(True))
-        flagged = graph.join(known, ["ref_table", "ref"], "left")
-        orphan = F.col("ok") & F.col("ref").isNotNull() & F.col("known").isNull()
+        flagged = graph.join(kept_keys, ["ref_table", "ref"], "left")
+        orphan = F.col("ok") & F.col("ref").isNotNull() & ~F.col("in_parent") & F.col("known").isNull()
         graph = flagged.select(
-            "file_name", "line_no", "table_name", "key", "ref_table", "ref",
+            "file_name", "line_no", "table_name", "key", "ref_table", "ref", "in_parent",
             (F.col("ok") & ~orphan).alias("ok"),
             (F.col("orphan") | orphan).alias("orphan"),
         )
