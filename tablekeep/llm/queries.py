@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.llm import mixing, near_duplicates, packing, quality, secret_scan
+from tablekeep.llm import (
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    url_filter,
+    warc,
+)
 from tablekeep.llm.spans import count_of, digest, listed
 from tablekeep.session import read_table
 
@@ -45,3 +56,52 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, digest(F.col("spans")).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth vector, by id."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+#: Rules as (host, path, verdict), and parts of host names that mark advertising and spam.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+SPAM_NAMES = r"(^|[.-])(ads|bets|casino|pills|spam)([.-]|$)"
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's address with the rule that fits it and the verdict.
+
+    Hosts of the corpus with a telling name make up the list of blocked hosts."""
+    pages = read_table(spark, folder, "pages")
+    hosts = pages.select(url_filter.host_of(F.col("url")).alias("host")).where(F.col("host").rlike(SPAM_NAMES)).distinct()
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(pages, rules, hosts)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from WARC archives written for it."""
+    return warc.round_trip(read_table(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with its language; the text model is trained on labelled ``documents``."""
+    names, table = language.train(read_table(spark, folder, "documents"))
+    return language.detect(read_table(spark, folder, "pages"), names, table)
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the number and places of the personal data in it."""
+    docs = read_table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    counts = [count_of(F.col("spans"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts, digest(F.col("spans")).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
