@@ -15,13 +15,13 @@ from pyspark.sql import types as T
 from tablekeep.spec import ColumnSpec
 
 # Optional surrounding spaces, an optional sign and digits.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # A decimal or exponent number with optional surrounding spaces.
-NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # The special float values NaN, Infinity and -Infinity (also written inf).
-NAN_TEXT = r"(?i)^ *[+-]?nan *$"
-POS_INF_TEXT = r"(?i)^ *\+?inf(inity)? *$"
-NEG_INF_TEXT = r"(?i)^ *-inf(inity)? *$"
+NAN_TEXT = r"(?i)^ *[+-]?nan *\z"
+POS_INF_TEXT = r"(?i)^ *\+?inf(inity)? *\z"
+NEG_INF_TEXT = r"(?i)^ *-inf(inity)? *\z"
 
 # Boolean spellings accepted, case and surrounding white space ignored.
 TRUE_WORDS = ("t", "tr", "tru", "true", "y", "ye", "yes", "on", "1")

@@ -26,15 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekeep.functions import text as tx
-from tablekeep.session import broadcast_if_small
 
 # `COPY <table> (<col>, <col>, ...) FROM stdin;` with ASCII names and single spaces.
 NAME = r"[\x21-\x7E&&[^,()]]+"
-HEADER = rf"^COPY ({NAME}) \(({NAME}(?:, {NAME})*)\) FROM stdin;$"
+HEADER = rf"^COPY ({NAME}) \(({NAME}(?:, {NAME})*)\) FROM stdin;\z"
 # The line that ends a COPY section.
 TERMINATOR = "\\."
 # `SET client_encoding = '<name>';`
-ENCODING = r"^SET client_encoding = '([^']*)';$"
+ENCODING = r"^SET client_encoding = '([^']*)';\z"
 DEFAULT_ENCODING = tx.UTF8
 # Width of the line-number bins used to join lines to their section.
 BIN_LINES = 1 << 16
@@ -76,7 +75,8 @@ def sections(marks: DataFrame, lines: DataFrame) -> DataFrame:
     table_name, columns, terminated."""
     bounds = marks.where(F.col("kind").isin("header", "end"))
     w = Window.partitionBy("file_name").orderBy("line_no")
-    following = w.rowsBetween(1, Window.unboundedFollowing)
+    # Backwards, the next terminator is a running minimum, which takes one pass.
+    following = Window.partitionBy("file_name").orderBy(F.desc("line_no")).rowsBetween(Window.unboundedPreceding, -1)
     opened = (
         bounds.withColumn("prev_kind", F.lag("kind").over(w))
         .withColumn("end_line", F.min(F.when(F.col("kind") == "end", F.col("line_no"))).over(following))
@@ -109,18 +109,17 @@ def route_with(
     lines: DataFrame, secs: DataFrame, encodings: DataFrame, cached: list[DataFrame] | None = None
 ) -> DataFrame:
     """Join ``lines`` to the sections ``secs`` (with the files' ``encodings``)
-    through line-number bins; the section table is broadcast when small.
+    through line-number bins.
 
-    The small section table is cached for the size check and the join; it is
-    added to ``cached`` so that a caller running many batches can release it."""
+    The section table is cached for the caller's later steps; it is added to
+    ``cached`` so that a caller running many batches can release it."""
     table = _section_bins(secs, encodings).persist()
     if cached is not None:
         cached.append(table)
-    bins = broadcast_if_small(table)
     in_section = (F.col("line_no") > F.col("header_line")) & (F.col("line_no") <= F.col("last_line"))
     return (
         lines.withColumn("bin", F.floor(F.col("line_no") / BIN_LINES).cast("long"))
-        .join(bins, ["file_name", "bin"], "inner")
+        .join(table, ["file_name", "bin"], "inner")
         .where(in_section)
         .select(*SPLIT_COLUMNS, "header_line", "encoding")
     )
@@ -141,7 +140,7 @@ def dump_split(lines: DataFrame) -> DataFrame:
 
 def decode_text(lines: DataFrame) -> DataFrame:
     """Every line decoded in its file's declared charset, with damage flags."""
-    encodings = broadcast_if_small(file_encodings(markers(lines)).persist())
+    encodings = file_encodings(markers(lines))
     enc = F.coalesce(F.col("encoding"), F.lit(DEFAULT_ENCODING))
     decoded = lines.join(encodings, "file_name", "left").withColumn("encoding", enc)
     text = tx.decode_bytes(F.col("line"), F.col("encoding"))
@@ -181,18 +180,14 @@ def copy_load(routed: DataFrame) -> DataFrame:
 
 def section_counts(lines: DataFrame) -> DataFrame:
     """One row per COPY header: its table, columns, number of data lines and
-    whether a terminator ends it."""
-    marks = markers(lines).persist()
-    secs = sections(marks, lines)
-    counted = (
-        route(lines).groupBy("file_name", "header_line").agg(F.count(F.lit(1)).alias("data_lines"))
-    )
-    return secs.join(counted, ["file_name", "header_line"], "left").select(
+    whether a terminator ends it.  Lines are numbered without gaps, so the
+    section's bounds give their number."""
+    return sections(markers(lines), lines).select(
         "file_name",
         "header_line",
         "table_name",
         "columns",
-        F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"),
+        F.greatest(F.col("last_line") - F.col("header_line"), F.lit(0)).cast("long").alias("data_lines"),
         "terminated",
     )
 
