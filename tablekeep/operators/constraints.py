@@ -57,15 +57,16 @@ def check_foreign_key(
 ) -> DataFrame:
     """Child rows whose non-NULL foreign key matches no parent key exactly.
 
-    The parent keys are deduplicated first (a partial aggregate); the anti
-    join then runs as a broadcast when the deduplicated side is small, or a
-    sort-merge join whose skewed child partitions adaptive execution splits."""
+    Only parent keys that the child names matter, so the parent is first
+    reduced to them: a small child never makes a large parent's keys move."""
     not_null = F.lit(True)
     for c in columns:
         not_null = not_null & F.col(c).isNotNull()
     parent_keys = (
-        parent.select(*[F.col(p).alias(c) for p, c in zip(parent_columns, columns)]).distinct()
+        parent.select(*[F.col(p).alias(c) for p, c in zip(parent_columns, columns)])
     )
+    named = child.where(not_null).select(*columns).distinct()
+    parent_keys = parent_keys.join(named, list(columns), "left_semi").distinct()
     missing = child.where(not_null).join(parent_keys, list(columns), "left_anti")
     return missing.select(*dict.fromkeys(keys or child.columns))
 

@@ -18,7 +18,7 @@ from tablekeep.operators import stats
 from tablekeep.operators.conform import conform_errors, conform_table, conform_types
 from tablekeep.operators.schema import with_spec_comments
 from tablekeep.plans import dumps
-from tablekeep.session import job_folder, materialize, read_table, spread
+from tablekeep.session import job_folder, materialize, read_table
 from tablekeep.sources.versions import VersionStore
 from tablekeep.spec import WORLD, TableSpec
 
@@ -144,17 +144,17 @@ def analyze(tables: dict[str, DataFrame]) -> DataFrame:
 
 def analyze_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Exact profile of every column of the three World tables."""
-    return analyze({n: spread(read_table(spark, folder, n)) for n in WORLD})
+    return analyze({n: read_table(spark, folder, n) for n in WORLD})
 
 
 def table_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Cheap profile of city: exact counts, approximate distinct counts and quartiles."""
-    return stats.approx_stats(spread(read_table(spark, folder, "city")))
+    return stats.approx_stats(read_table(spark, folder, "city"))
 
 
 def column_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The 101 equal-depth bounds of city.population."""
-    return stats.histogram(spread(read_table(spark, folder, "city")), "population")
+    return stats.histogram(read_table(spark, folder, "city"), "population")
 
 
 # ---- quarantining dump rows -----------------------------------------------------
@@ -197,7 +197,7 @@ def conform_types_all(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def quarantine_dump_rows(
-    spark: SparkSession, parsed: DataFrame, parents: dict[str, DataFrame], max_rounds: int = 50
+    spark: SparkSession, parsed: DataFrame, parents: dict[str, DataFrame]
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Quarantine bad dump rows until no kept row references a quarantined one.
 
@@ -235,7 +235,7 @@ def quarantine_dump_rows(
     )
     graph = materialize(graph, "quarantine", "graph")
     kept_before = graph.where("ok").count()
-    for _ in range(max_rounds):
+    while True:
         kept_keys = (
             graph.where(F.col("ok") & F.col("key").isNotNull())
             .select(F.col("table_name").alias("ref_table"), F.col("key").alias("ref"))

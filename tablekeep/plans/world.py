@@ -16,7 +16,7 @@ from tablekeep.operators import constraints as cons
 from tablekeep.operators import reads
 from tablekeep.operators.schema import column_comment as attach_comment
 from tablekeep.operators.schema import column_comments, evolve_schema
-from tablekeep.session import broadcast_if_small, job_folder, materialize, read_table, run_folder, spread
+from tablekeep.session import job_folder, materialize, read_table, run_folder
 from tablekeep.sources import api
 from tablekeep.sources import json_lines as jl
 from tablekeep.sources.versions import VersionStore
@@ -216,7 +216,7 @@ def delete_cities(spark: SparkSession, folder: str, root: str | None = None) ->
     country references the city as its capital; publishes the next state and
     the blocked ids with the referencing country code."""
     deletes = ch.valid_changes(_t(spark, folder, "city_changes"), ops=(ch.DELETE,))
-    capitals = broadcast_if_small(_capitals(spark, folder))
+    capitals = _capitals(spark, folder)
     state = ch.delete_by_id(_t(spark, folder, "city"), deletes, "id", blocked=capitals)
     blocked = deletes.select("id").distinct().join(capitals, "id", "inner")
     store = _write_state(spark, "delete_cities", {"city": state, "blocked_deletes": blocked}, root)
@@ -275,7 +275,7 @@ def apply_city_changes(spark: SparkSession, folder: str, root: str | None = None
     order; deletes of capitals are refused.  Publishes the next state, the
     quarantined changes and the refused deletes."""
     changes = _t(spark, folder, "city_changes")
-    capitals = broadcast_if_small(_capitals(spark, folder))
+    capitals = _capitals(spark, folder)
     state = ch.apply_changes(_t(spark, folder, "city"), changes, "id", SAVED_COLUMNS, CHANGE_ORDER, blocked=capitals)
     refused = ch.refused_deletes(changes, capitals, "id").select("change_id", "id", "referenced_by")
     store = _write_state(
@@ -290,7 +290,7 @@ def apply_city_changes(spark: SparkSession, folder: str, root: str | None = None
 def refused_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """Valid deletes of the change batch that are refused because a country
     names the city as its capital: change_id, id and the referencing code."""
-    capitals = broadcast_if_small(_capitals(spark, folder))
+    capitals = _capitals(spark, folder)
     return ch.refused_deletes(_t(spark, folder, "city_changes"), capitals, "id").select(
         "change_id", "id", "referenced_by"
     )
@@ -299,7 +299,7 @@ def refused_deletes(spark: SparkSession, folder: str) -> DataFrame:
 def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of the batch with its outcome: applied, superseded,
     refused (a delete of a capital) or invalid."""
-    capitals = broadcast_if_small(_capitals(spark, folder))
+    capitals = _capitals(spark, folder)
     return ch.change_outcomes(_t(spark, folder, "city_changes"), "id", CHANGE_ORDER, blocked=capitals)
 
 
@@ -307,8 +307,8 @@ def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Country records out of the API responses (parsing is spread over the cores)."""
-    return api.json_source(spread(_t(spark, folder, "api_responses")))
+    """Country records out of the API responses."""
+    return api.json_source(_t(spark, folder, "api_responses"))
 
 
 def api_skipped_responses(spark: SparkSession, folder: str) -> DataFrame:

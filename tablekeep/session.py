@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder, table paths and size-checked broadcasts."""
+"""Session helpers: the shared work folder and table paths."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import uuid
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings a job of this package expects; ``build_session`` applies them.
 RECOMMENDED_CONF = {
@@ -78,27 +77,3 @@ def materialize(df: DataFrame, job: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the cluster's cores when its scan has fewer splits.
-
-    A large table already has one split per file block and is returned as is;
-    a small one (one Parquet row group, say) is dealt round-robin so that
-    CPU-heavy per-row work does not run in a single task."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The count runs on ``df.limit(max_rows + 1)``, so the check stops early on
-    a large side; beyond the bound the side is left to a shuffle join, where
-    adaptive execution splits skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
