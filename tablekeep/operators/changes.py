@@ -101,9 +101,10 @@ def refused_deletes(
     changes: DataFrame, references: DataFrame, key: str, op: str = "op"
 ) -> DataFrame:
     """Valid deletes whose key is still referenced: the change rows joined to
-    the referencing rows of ``references`` (which holds ``key``)."""
+    the referencing rows of ``references`` (which holds ``key``).  Repeated
+    changes and repeated references count once."""
     deletes = valid_changes(changes, ops=(DELETE,), op=op, key=key)
-    return deletes.join(references, key, "inner")
+    return deletes.distinct().join(references.distinct(), key, "inner")
 
 
 def change_outcomes(

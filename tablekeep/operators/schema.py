@@ -13,7 +13,14 @@ _FRACTIONAL_RANK = {T.FloatType: 1, T.DoubleType: 2}
 
 
 def wider_type(have: T.DataType, want: T.DataType) -> T.DataType:
-    """The wider of two types when both are integral or both floating; else ``want``."""
+    """The wider of two types when both are integral, both floating or both
+    decimal (enough digits for either on both sides of the point); else ``want``."""
+    if isinstance(have, T.DecimalType) and isinstance(want, T.DecimalType):
+        scale = max(have.scale, want.scale)
+        whole = max(have.precision - have.scale, want.precision - want.scale)
+        if whole + scale > 38:
+            raise ValueError(f"no decimal type holds both {have.simpleString()} and {want.simpleString()}")
+        return T.DecimalType(whole + scale, scale)
     for ranks in (_INTEGRAL_RANK, _FRACTIONAL_RANK):
         if type(have) in ranks and type(want) in ranks:
             return have if ranks[type(have)] >= ranks[type(want)] else want

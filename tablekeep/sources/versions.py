@@ -39,13 +39,15 @@ class VersionStore:
         except AnalysisException:
             return None
 
-    def _published(self, version: int | None = None) -> tuple[int, str] | None:
-        """(version, attempt) of ``version`` or of the newest published one."""
+    def _published(self, version: int | None = None, table: str | None = None) -> tuple[int, str] | None:
+        """(version, attempt) of ``version``, or of the newest published one (that holds ``table``)."""
         commits = self._commits()
         if commits is None:
             return None
         if version is not None:
             commits = commits.where(F.col("version") == version)
+        if table is not None:
+            commits = commits.where(F.array_contains("tables", table))
         row = commits.agg(F.max_by(F.struct("version", "attempt"), "version").alias("v")).first()
         if row is None or row.v is None:
             return None
@@ -80,10 +82,10 @@ class VersionStore:
         )
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
-        """``table`` as of ``version`` (default: the newest published one)."""
-        found = self._published(version)
+        """``table`` as of ``version`` (default: the newest version that holds it)."""
+        found = self._published(version, table)
         if found is None:
-            raise FileNotFoundError(f"no published version under {self.root}")
+            raise FileNotFoundError(f"no published version of {table} under {self.root}")
         return self.spark.read.parquet(self.path(found[0], table, found[1]))
 
     def write_version(self, tables: dict[str, DataFrame]) -> int:
