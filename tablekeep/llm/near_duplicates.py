@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekeep.llm.components import components
@@ -28,7 +28,7 @@ KEYS = 20
 PICKED = 3
 #: Buckets up to this size compare all their texts; larger ones go through centres.
 SMALL_BUCKET = 12
-CENTRES = 4
+CENTRES = 8
 PAIRS_PER_COPY = 500
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -138,16 +138,20 @@ def _candidates(texts: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of different texts ``key, keys`` to compare.
 
     In a small bucket every pair is compared.  In a large one every text is
-    compared with the bucket's centres, the texts with the smallest random
-    numbers.  These numbers are the same in all buckets, so the texts of a large
-    group meet the same few centres again and again, and others elsewhere."""
+    compared with the bucket's centres: the texts that meet most others over all
+    their buckets.  The original of many edited copies is such a text, though
+    its copies may be too far from each other to be linked directly."""
     members = materialize(texts.select("key", F.explode("keys").alias("bucket")), "near_duplicates", "members")
-    centres = [F.min(F.struct(F.xxhash64("key", F.lit(c)).alias("r"), "key"))["key"] for c in range(CENTRES)]
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.array(*centres).alias("centres"))
-    buckets = buckets.where("n > 1").withColumn("size", F.col("n"))
-    buckets = materialize(buckets, "near_duplicates", "buckets")
-    shared = materialize(lookup(members, buckets, "bucket", "n", "key").where("centres is not null"), "near_duplicates", "shared")
-    large = shared.where(F.col("size") > SMALL_BUCKET).select("key", F.explode("centres").alias("other"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").withColumn("size", F.col("n"))
+    shared = lookup(members, materialize(sizes, "near_duplicates", "sizes"), "bucket", "n", "key").where("size is not null")
+    met = F.sum("size").over(Window.partitionBy("key"))
+    shared = materialize(shared.withColumn("met", met), "near_duplicates", "shared")
+    large = shared.where(F.col("size") > SMALL_BUCKET)
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "key"))
+    centres = large.withColumn("place", place).where(F.col("place") <= CENTRES)
+    centres = centres.groupBy("bucket").agg(F.first("size").alias("n"), F.collect_list("key").alias("centres"))
+    large = lookup(large.select("key", "bucket"), materialize(centres, "near_duplicates", "centres"), "bucket", "n", "key")
+    large = large.select("key", F.explode("centres").alias("other"))
     small = shared.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list("key").alias("keys"))
     small = small.select(F.explode("keys").alias("key"), "keys").select("key", F.explode("keys").alias("other"))
     pairs = large.union(small).where("key <> other")
