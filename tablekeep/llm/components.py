@@ -1,4 +1,4 @@
-"""Connected components by random contraction, without gathering a component anywhere."""
+"""Connected components by contraction, without gathering a component anywhere."""
 
 from __future__ import annotations
 
@@ -12,19 +12,22 @@ from tablekeep.session import materialize
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the pairs ``a, b``.
 
-    Each round, every node moves to the neighbour (or itself) with the smallest
-    random number, and the edges follow their ends.  A constant share of the
-    nodes vanishes per round, so the rounds grow with the logarithm of the
-    input.  Minima are combined before the shuffle, so a node with many
-    neighbours costs one row per task."""
+    Each round, every node moves to the neighbour (or itself) with the most
+    neighbours, ties by a random number, and the edges follow their ends.  All
+    that surrounds a hub vanishes in one round; where no node stands out, a
+    constant share does.  Maxima are combined before the shuffle, so a node
+    with many neighbours costs one row per task."""
     edges = materialize(edges.select("a", "b").where("a <> b").distinct(), "components", "edges")
     placed, turn = None, 0
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a")).toDF("node", "other")
-        ranked = F.struct(F.xxhash64("other", F.lit(turn)).alias("r"), F.col("other"))
-        own = F.struct(F.xxhash64("node", F.lit(turn)).alias("r"), F.col("node").alias("other"))
-        moves = both.groupBy("node").agg(F.min(ranked).alias("best"), F.count("*").alias("degree"))
-        moves = materialize(moves.select("node", F.least("best", own)["other"].alias("to"), "degree"), "components", "moves")
+        degrees = materialize(both.groupBy("node").agg(F.count("*").alias("degree")), "components", "degrees")
+        reach = degrees.select(F.col("node").alias("other"), F.col("degree").alias("reach"), "degree")
+        ranked = F.struct("reach", F.xxhash64("other", F.lit(turn)).alias("r"), "other")
+        own = F.struct(F.col("degree").alias("reach"), F.xxhash64("node", F.lit(turn)).alias("r"), F.col("node").alias("other"))
+        moves = lookup(both, reach, "other", "degree", "node").groupBy("node")
+        moves = moves.agg(F.max(ranked).alias("best"), F.count("*").alias("degree"))
+        moves = materialize(moves.select("node", F.greatest("best", own)["other"].alias("to"), "degree"), "components", "moves")
         ends = edges
         for end, other in (("a", "b"), ("b", "a")):
             ends = lookup(ends, moves.select(F.col("node").alias(end), F.col("to").alias(f"{end}_to"), "degree"), end, "degree", other)
