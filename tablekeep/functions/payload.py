@@ -1,14 +1,14 @@
 """JSON payload expressions built on Spark's VARIANT type.
 
-A body is parsed once with ``try_parse_json`` (NULL when malformed); array
-elements and fields are then inspected with ``schema_of_variant`` so that a
+The elements of an array are parsed one by one; they and their fields are then
+inspected with ``schema_of_variant`` so that a
 JSON string, an integer, a fraction and ``null`` stay distinguishable.  All of
 this runs in the JVM, with no Python per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,9 +23,24 @@ def json_kind(variant: str) -> Column:
     return F.regexp_extract(F.expr(f"schema_of_variant({variant})"), r"^([A-Z]+)", 1)
 
 
-def as_array(variant: str) -> Column:
-    """The elements of a JSON array, NULL when the value is not an array."""
-    return F.expr(f"try_cast({variant} AS ARRAY<VARIANT>)")
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a key: the last value counts.
+
+    Such objects are valid JSON, but VARIANT parsing rejects them by default."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def is_array(body: str) -> Column:
+    """Whether the text is a valid JSON array, of any length."""
+    return F.expr(f"json_array_length({body}) IS NOT NULL")
+
+
+def as_array(body: str) -> Column:
+    """The elements of a JSON array given as text, NULL when it is anything else.
+
+    Each element becomes a VARIANT of its own, so that the size limit of a
+    VARIANT holds for one element and not for the whole text."""
+    return F.expr(f"from_json({body}, 'array<variant>')")
 
 
 def field_kind(obj: str, name: str) -> Column:

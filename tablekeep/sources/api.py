@@ -22,13 +22,14 @@ def response_problems(responses: DataFrame) -> DataFrame:
     """One row per response that yields no readable records, with ``problem``:
     'status' (not 200), 'no_body', 'malformed' (not valid JSON) or 'not_array'.
     A valid array, even an empty one, is not a problem."""
+    payload.accept_repeated_keys(responses.sparkSession)
     body = F.col("body")
-    doc = payload.parsed("body")
     problem = (
         F.when(F.col("status") != OK_STATUS, F.lit("status"))
         .when(body.isNull(), F.lit("no_body"))
-        .when(doc.isNull(), F.lit("malformed"))
-        .when(payload.json_kind(f"try_parse_json(body)") != "ARRAY", F.lit("not_array"))
+        .when(payload.is_array("body"), None)
+        .when(payload.parsed("body").isNull(), F.lit("malformed"))
+        .otherwise(F.lit("not_array"))
     )
     return (
         responses.select("response_id", "received_at", "status", problem.alias("problem"))
@@ -41,12 +42,14 @@ def json_source(responses: DataFrame) -> DataFrame:
 
     Columns: response_id, received_at, pos (0-based), the five record fields and
     ``type_errors`` naming, in field order, the fields present with the wrong
-    JSON type (those are NULL).  Unknown fields are ignored."""
+    JSON type (those are NULL).  Unknown fields are ignored, and of a repeated
+    field the last value counts."""
+    payload.accept_repeated_keys(responses.sparkSession)
     readable = responses.where((F.col("status") == OK_STATUS) & F.col("body").isNotNull())
     elements = readable.select(
         "response_id",
         "received_at",
-        F.posexplode(payload.as_array("try_parse_json(body)")).alias("pos", "elem"),
+        F.posexplode(payload.as_array("body")).alias("pos", "elem"),
     ).where(payload.json_kind("elem") == "OBJECT")
     values, errors = [], []
     for name in STRING_FIELDS:

@@ -309,3 +309,10 @@ def test_change_outcomes(spark):
         [(1, 1, "applied"), (2, 1, "superseded"), (3, 5, "refused"), (4, 6, "applied"), (5, 6, "invalid"), (6, None, "invalid")],
         key=repr,
     )
+
+
+def test_json_source_reads_repeated_keys(spark):
+    body = '[{"code":"AAA","code":"BBB"}, "AAA", {"name":"x"}]'
+    df = spark.createDataFrame([(1, None, 200, body), (2, None, 200, '{"a":1,"a":2}')], "response_id long, received_at timestamp, status int, body string")
+    assert [(r.pos, r.code, r.name) for r in api.json_source(df).orderBy("pos").collect()] == [(0, "BBB", None), (2, None, "x")]
+    assert [(r.response_id, r.problem) for r in api.response_problems(df).collect()] == [(2, "not_array")]
