@@ -5,6 +5,10 @@ several hash functions picks the three smallest of them, and their hashes *in
 text order* form one key: two texts share it with a probability that grows with
 their edit similarity.  Texts that share keys are candidates; an alignment of
 their shingles within a band around the diagonal decides.
+
+Where many texts share a key, they are first compared with a few of them.  Of
+the others, only pairs that are still in different classes matter; outlines of
+the texts rule out most of these, and the rest are aligned too.
 """
 
 from __future__ import annotations
@@ -26,9 +30,13 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 KEYS = 20
 PICKED = 3
-#: Buckets up to this size compare all their texts; larger ones go through centres.
+#: Buckets up to this size compare all their texts at once; larger ones start with centres.
 SMALL_BUCKET = 12
 CENTRES = 8
+#: Texts of a large bucket that one task compares with as many others.
+BLOCK = 512
+#: Pairs of the same two classes that a block aligns in the first round; later rounds take more.
+PORTION = 50
 PAIRS_PER_COPY = 500
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -92,6 +100,41 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return keys
 
 
+def outline(hashes: np.ndarray) -> np.ndarray:
+    """Bits that tell for each part of the hash range whether it holds an odd number of shingles.
+
+    Two outlines differ in at most as many bits as there are shingles in only
+    one of the texts.  There are two to four bits a shingle, at least 64."""
+    bits = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool))
+
+
+def possible(outlines: list[bytes], sizes: np.ndarray, first: np.ndarray, second: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of a text in ``first`` and one in ``second`` that may reach ``least``, and the bits they differ in.
+
+    A longer outline is folded to the length of the shorter.  No pair that
+    reaches ``least`` is left out."""
+    widths = np.array([len(x) for x in outlines])
+    found = []
+    for wide in np.unique(widths[first]).tolist():
+        rows = first[widths[first] == wide]
+        for other in np.unique(widths[second]).tolist():
+            columns, width = second[widths[second] == other], min(wide, other)
+            folded = []
+            for side in (rows, columns):
+                bits = np.frombuffer(b"".join(outlines[i] for i in side), np.uint64).reshape(len(side), -1, width // 8)
+                folded.append(np.bitwise_xor.reduce(bits, axis=1))
+            for row, own in zip(rows.tolist(), folded[0], strict=True):
+                apart = np.bitwise_count(folded[1] ^ own).sum(axis=1, dtype=np.int64)
+                apart = np.maximum(apart, np.abs(sizes[columns] - sizes[row]))
+                near = apart <= (sizes[columns] + sizes[row]) * (1 - least) / (1 + least) + 1e-6
+                found.append((np.full(near.sum(), row), columns[near], apart[near]))
+    if not found:
+        return (np.empty(0, np.int64),) * 3
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """The share of shingles that an alignment of two texts matches, of all in either.
 
@@ -115,38 +158,44 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
 
 
 def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, copy`` (a digest of the normalized text) and ``keys`` of every row."""
+    """``key, copy`` (a digest of the normalized text), ``keys, outline, size`` (in shingles) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            copies, keys = [], []
+            copies, keys, outlines, sizes = [], [], [], []
             for value in batch.column(1):
                 whole = value.as_py()
                 words = normalize(whole or "")
                 own = words or (whole or "").encode("utf-8", "replace")
                 copies.append(None if whole is None else hashlib.blake2b(own, digest_size=16).digest())
-                keys.append(sketch(shingles(words)).view(np.int64) if words else [])
+                hashes = shingles(words)
+                keys.append(sketch(hashes).view(np.int64) if words else [])
+                outlines.append(outline(hashes).tobytes() if words else None)
+                sizes.append(len(hashes))
             arrays = [batch.column(0), pa.array(copies, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, names=["key", "copy", "keys"])
+            arrays += [pa.array(outlines, pa.binary()), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, names=["key", "copy", "keys", "outline", "size"])
 
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
-    return source.mapInArrow(run, f"key {kind}, copy binary, keys array<long>")
+    return source.mapInArrow(run, f"key {kind}, copy binary, keys array<long>, outline binary, size long")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of different texts ``key, keys`` to compare.
+def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a < b`` of different texts ``key, keys`` to compare first, and the ``key, bucket`` of large buckets.
 
     In a small bucket every pair is compared.  In a large one every text is
     compared with the bucket's centres: the texts that meet most others over all
     their buckets.  The original of many edited copies is such a text, though
-    its copies may be too far from each other to be linked directly."""
+    its copies may be too far from each other to be linked directly.  What this
+    leaves apart is for ``_join_classes``."""
     members = materialize(texts.select("key", F.explode("keys").alias("bucket")), "near_duplicates", "members")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").withColumn("size", F.col("n"))
     shared = lookup(members, materialize(sizes, "near_duplicates", "sizes"), "bucket", "n", "key").where("size is not null")
     met = F.sum("size").over(Window.partitionBy("key"))
     shared = materialize(shared.withColumn("met", met), "near_duplicates", "shared")
     large = shared.where(F.col("size") > SMALL_BUCKET)
+    crowded = large.select("key", "bucket")
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "key"))
     centres = large.withColumn("place", place).where(F.col("place") <= CENTRES)
     centres = centres.groupBy("bucket").agg(F.first("size").alias("n"), F.collect_list("key").alias("centres"))
@@ -155,10 +204,10 @@ def _candidates(texts: DataFrame) -> DataFrame:
     small = shared.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list("key").alias("keys"))
     small = small.select(F.explode("keys").alias("key"), "keys").select("key", F.explode("keys").alias("other"))
     pairs = large.union(small).where("key <> other")
-    return pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    return pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), crowded
 
 
-def _links(docs: DataFrame, texts: DataFrame, pairs: DataFrame, key: str, text: str, least: float) -> DataFrame:
+def _links(docs: DataFrame, pairs: DataFrame, key: str, text: str, least: float) -> DataFrame:
     """The ``pairs`` whose texts are similar enough, by alignment."""
     pairs = materialize(pairs, "near_duplicates", "pairs")
     # A centre takes part in many pairs: its text is copied once per
@@ -196,6 +245,71 @@ def _links(docs: DataFrame, texts: DataFrame, pairs: DataFrame, key: str, text:
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def _apart(members: DataFrame, least: float, start: int, portion: int) -> DataFrame:
+    """Pairs ``a < b`` of one bucket, but of different classes, that may reach ``least``; ``full`` if there may be more.
+
+    ``members`` has ``key, bucket, outline, size``, the class ``first`` that
+    orders the pairs and the present ``class``.  Of the pairs of two first
+    classes in two blocks, nearest outlines first, those from ``start`` on are
+    given, ``portion`` at most."""
+    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    mixed = mixed.where("low <> high").select("bucket", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    members = lookup(members, materialize(mixed, "near_duplicates", "mixed"), "bucket", "n", "key").where("blocks is not null")
+    members = members.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    members = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = members.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("blocks", "with")
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("key").combine_chunks()
+        block = table["block"].to_numpy()
+        low, high = (np.flatnonzero(block == table[end][0].as_py()) for end in ("low", "high"))
+        a, b, apart = possible(table["outline"].to_pylist(), table["size"].to_numpy(), low, high, least)
+        first, now = (table[c].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64) for c in ("first", "class"))
+        # A block that meets itself gives each pair twice.
+        wanted = (now[a] != now[b]) & ((a < b) | (block[a] != block[b]))
+        a, b, apart = np.minimum(a, b)[wanted], np.maximum(a, b)[wanted], apart[wanted]
+        classes = np.minimum(first[a], first[b]) * len(table) + np.maximum(first[a], first[b])
+        order = np.lexsort((b, a, apart, classes))
+        place = np.arange(len(order)) - np.searchsorted(classes[order], classes[order])
+        taken = (place >= start) & (place < start + portion)
+        ends = [table["key"].take(pa.array(x[order][taken])) for x in (a, b)]
+        return pa.table([*ends, pa.array(place[taken] == start + portion - 1)], names=["a", "b", "full"])
+
+    kind = members.schema["key"].dataType.simpleString()
+    return members.groupBy("bucket", "low", "high").applyInArrow(run, f"a {kind}, b {kind}, full boolean")
+
+
+def _join_classes(docs: DataFrame, texts: DataFrame, crowded: DataFrame, classes: DataFrame, key: str, text: str, least: float) -> DataFrame:
+    """``key, class`` of all texts, after the links within large buckets that ``classes`` lacks.
+
+    One link joins two classes, so each round aligns only some pairs of every
+    two; the next goes on where that was not enough.  At the end every pair is
+    in one class, aligned, or ruled out by its outlines."""
+    named = texts.join(classes, F.col("key") == F.col("node"), "left").select("key", F.coalesce("component", "key").alias("class"))
+    named = materialize(named, "near_duplicates", "classes")
+    members = crowded.join(texts.select("key", "outline", "size"), "key").join(named.withColumnRenamed("class", "first"), "key")
+    members = materialize(members, "near_duplicates", "crowded")
+    start, portion, full = 0, PORTION, True
+    while full:
+        pairs = _apart(members.join(named, "key"), least, start, portion).groupBy("a", "b").agg(F.max("full").alias("full"))
+        pairs = materialize(pairs, "near_duplicates", "apart")
+        full = not pairs.where("full").isEmpty()
+        start, portion = start + portion, 4 * portion
+        if pairs.isEmpty():
+            break
+        links = _links(docs, pairs.select("a", "b"), key, text, least)
+        for end in ("a", "b"):
+            links = links.join(named.select(F.col("key").alias(end), F.col("class").alias(f"{end}_class")), end)
+        links = materialize(links.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")), "near_duplicates", "joins")
+        if links.isEmpty():
+            continue
+        sizes = named.groupBy("class").agg(F.count("*").alias("n"))
+        onward = sizes.join(components(links), F.col("class") == F.col("node")).select("class", "n", F.col("component").alias("next"))
+        named = lookup(named, materialize(onward, "near_duplicates", "onward"), "class", "n", "key")
+        named = materialize(named.select("key", F.coalesce("next", "class").alias("class")), "near_duplicates", "classes")
+    return named
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: ``key``, ``copy_of`` and ``class_id``.
 
@@ -205,14 +319,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     in a class of its own.  Rows that repeat a key must repeat its text."""
     rows = materialize(_sketches(docs, key, text), "near_duplicates", "rows")
     texts = rows.where("copy is not null").groupBy("copy").agg(
-        F.count("*").alias("n"), F.min("key").alias("key"), F.first("keys").alias("keys")
+        F.count("*").alias("n"), F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("keys", "outline", "size")]
     )
     texts = materialize(texts, "near_duplicates", "distinct")
-    links = materialize(_links(docs, texts, _candidates(texts), key, text, least), "near_duplicates", "links")
-    classes = components(links)
-    named = texts.join(classes, F.col("key") == F.col("node"), "left").select(
-        "copy", "n", F.col("key").alias("copy_of"), F.coalesce("component", "key").alias("class_id")
-    )
+    pairs, crowded = _candidates(texts)
+    links = materialize(_links(docs, pairs, key, text, least), "near_duplicates", "links")
+    classes = _join_classes(docs, texts, crowded, components(links), key, text, least)
+    named = texts.join(classes, "key", "left").select("copy", "n", F.col("key").alias("copy_of"), F.col("class").alias("class_id"))
     named = materialize(named, "near_duplicates", "named")
     found = lookup(rows.select("key", "copy"), named, "copy", "n", "key")
     return found.select(F.col("key").alias(key), F.coalesce("copy_of", "key").alias("copy_of"), F.coalesce("class_id", "key").alias("class_id"))
