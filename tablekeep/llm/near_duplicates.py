@@ -332,6 +332,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """One row of ``docs`` per class, that with the smallest key; all columns unchanged."""
-    kept = near_duplicates(docs, key, text, least).where(F.col(key).eqNullSafe(F.col("class_id"))).select(F.col(key).alias("_kept"))
-    return docs.join(kept, docs[key] == F.col("_kept"), "left_semi")
+    """One row of ``docs`` per class, that with the smallest key; all columns unchanged.
+
+    Of several rows with that key, one stays.  Rows without a key are in no
+    class: all stay, but of equal ones only one."""
+    named = docs.where(F.col(key).isNotNull())
+    kept = near_duplicates(named, key, text, least).where(F.col(key) == F.col("class_id")).select(F.col(key).alias("_kept")).distinct()
+    kept = named.join(kept, F.col(key) == F.col("_kept"), "left_semi").dropDuplicates([key])
+    return kept.union(docs.where(F.col(key).isNull()).dropDuplicates())
