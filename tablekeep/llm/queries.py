@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.llm import (
     language,
+    licences,
     mixing,
     near_duplicates,
     neighbours,
@@ -16,7 +18,9 @@ from tablekeep.llm import (
     personal_data,
     quality,
     secret_scan,
+    token_alignment,
     url_filter,
+    vector_codes,
     warc,
 )
 from tablekeep.llm.spans import count_of, digest, listed
@@ -105,3 +109,38 @@ def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, digest(F.col("spans")).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+#: Phrases that name a licence on their own, as plain words.
+LICENCE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def licences_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its licence notices and how freely it may be used."""
+    found = licences.find_licences(read_table(spark, folder, "documents"), LICENCE_PHRASES)
+    base = F.filter("notices", lambda n: n["base"])
+    places = F.transform(base, lambda n: n["word"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform(base, lambda n: n["label"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        F.col("freedom").alias("score"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its codes, their errors and a digest of the codebooks."""
+    coded, books = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    entries = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    return coded.withColumn("codebooks_sha256", F.lit(hashlib.sha256(entries.encode()).hexdigest()))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its tokens aligned between a byte-level and a piece tokenizer."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    documents, _ = token_alignment.align_tokens(read_table(spark, folder, "documents"), *files)
+    return documents.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
