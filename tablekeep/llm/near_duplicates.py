@@ -1,10 +1,10 @@
 """Near-duplicate documents by Order MinHash and banded alignment.
 
 A text's five-word shingles are labelled with their occurrence number.  Each of
-several hash functions picks the three smallest of them, and their hashes *in
+several hash functions picks the two smallest of them, and their hashes *in
 text order* form one key: two texts share it with a probability that grows with
 their edit similarity.  Texts that share keys are candidates; an alignment of
-their shingles within a band around the diagonal decides.
+their words decides, so that one changed word counts as one.
 
 Where many texts share a key, they are first compared with a few of them.  Of
 the others, only pairs that are still in different classes matter; outlines of
@@ -29,7 +29,7 @@ from tablekeep.session import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 KEYS = 20
-PICKED = 3
+PICKED = 2
 #: Buckets up to this size compare all their texts at once; larger ones start with centres.
 SMALL_BUCKET = 12
 CENTRES = 8
@@ -37,6 +37,8 @@ CENTRES = 8
 BLOCK = 512
 #: Pairs of the same two classes that a block aligns in the first round; later rounds take more.
 PORTION = 50
+#: Texts up to so many words are aligned without cutting them.
+WHOLE = 20_000
 PAIRS_PER_COPY = 500
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -61,11 +63,11 @@ def normalize(text: str) -> bytes:
     return b"".join(w + b" " for w in text.lower().encode("utf-8", "replace").translate(_SPACES).split())
 
 
-def shingles(words: bytes) -> np.ndarray:
-    """A hash per five-word shingle of normalized text, in order, occurrences told apart.
+def word_hashes(words: bytes, together: int = 1) -> np.ndarray:
+    """A hash per run of ``together`` words of normalized text, in order.
 
-    Hashes of byte ranges come from running sums.  A text of fewer than five
-    words is one shingle, an empty one has none."""
+    Hashes of byte ranges come from running sums.  A text of fewer words is one
+    run, an empty one has none."""
     letters = np.frombuffer(words, np.uint8)
     if not len(letters):
         return np.empty(0, np.uint64)
@@ -73,9 +75,15 @@ def shingles(words: bytes) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), sums])
     ends = np.flatnonzero(letters == 32) + 1
     starts = np.concatenate([[0], ends[:-1]])
-    length = min(SHINGLE_WORDS, len(ends))
+    length = min(together, len(ends))
     first, last = starts[: len(starts) - length + 1], ends[length - 1 :]
-    hashes = _mix((sums[last] - sums[first]) * _powers(_INVERSE, len(letters))[first])
+    return _mix((sums[last] - sums[first]) * _powers(_INVERSE, len(letters))[first])
+
+
+def told_apart(hashes: np.ndarray) -> np.ndarray:
+    """The hashes with each repeat changed by its occurrence number, so that all differ."""
+    if not len(hashes):
+        return hashes
     order = np.argsort(hashes, kind="stable")
     ranked = hashes[order]
     new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
@@ -84,7 +92,12 @@ def shingles(words: bytes) -> np.ndarray:
     at = np.arange(len(ranked))
     nth = np.empty(len(ranked), np.uint64)
     nth[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-    return _mix(hashes + nth * _BASE)
+    return np.where(nth == 0, hashes, _mix(hashes + nth * _BASE))
+
+
+def shingles(words: bytes) -> np.ndarray:
+    """A hash per five-word shingle of normalized text, in order, occurrences told apart."""
+    return told_apart(word_hashes(words, SHINGLE_WORDS))
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
@@ -101,10 +114,10 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
 
 
 def outline(hashes: np.ndarray) -> np.ndarray:
-    """Bits that tell for each part of the hash range whether it holds an odd number of shingles.
+    """Bits that tell for each part of the hash range whether it holds an odd number of words.
 
-    Two outlines differ in at most as many bits as there are shingles in only
-    one of the texts.  There are two to four bits a shingle, at least 64."""
+    Two outlines differ in at most as many bits as there are words in only one
+    of the texts.  There are two to four bits a word, at least 64."""
     bits = max(64, 1 << (2 * len(hashes) - 1).bit_length())
     odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool))
@@ -135,30 +148,79 @@ def possible(outlines: list[bytes], sizes: np.ndarray, first: np.ndarray, second
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def common_words(a: np.ndarray, b: np.ndarray) -> int:
+    """The length of the longest sequence of words that both texts hold in this order.
+
+    Each number holds a column of the usual table, one bit a row, so that one
+    word of ``b`` takes a few operations on long numbers.  Beyond ``WHOLE``
+    words, texts are first cut at places where both hold five equal words that
+    occur once in each; there the result may be a few words short."""
+    shortest = min(len(a), len(b))
+    head = int(np.append(np.flatnonzero(a[:shortest] != b[:shortest]), shortest)[0])
+    a, b, shortest = a[head:], b[head:], shortest - head
+    tail = int(np.append(np.flatnonzero(a[::-1][:shortest] != b[::-1][:shortest]), shortest)[0])
+    a, b = a[: len(a) - tail], b[: len(b) - tail]
+    if not len(a) or not len(b):
+        return head + tail
+    cuts = [(0, 0), *_anchors(a, b), (len(a), len(b))] if max(len(a), len(b)) > WHOLE else [(0, 0), (len(a), len(b))]
+    found = 0
+    for (a_start, b_start), (a_end, b_end) in zip(cuts, cuts[1:]):
+        places: dict[int, int] = {}
+        for i, word in enumerate(a[a_start:a_end].tolist()):
+            places[word] = places.get(word, 0) | 1 << i
+        full = (1 << (a_end - a_start)) - 1
+        free = full
+        for word in b[b_start:b_end].tolist():
+            if word in places:
+                taken = free & places[word]
+                free = ((free + taken) | (free - taken)) & full
+        found += a_end - a_start - free.bit_count()
+    return head + found + tail
+
+
+def _anchors(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Places about ``WHOLE`` / 2 words apart, rising in both texts, where five equal words start."""
+    runs = []
+    for words in (a, b):
+        windows = np.lib.stride_tricks.sliding_window_view(words, min(SHINGLE_WORDS, len(words)))
+        hashes = (windows * _powers(_BASE, windows.shape[1])).sum(axis=1, dtype=np.uint64)
+        values, at, times = np.unique(hashes, return_index=True, return_counts=True)
+        runs.append((values[times == 1], at[times == 1]))
+    _, first, second = np.intersect1d(runs[0][0], runs[1][0], assume_unique=True, return_indices=True)
+    at_a, at_b = runs[0][1][first], runs[1][1][second]
+    at_b = at_b[np.argsort(at_a)].tolist()
+    at_a = np.sort(at_a).tolist()
+    # The longest rising chain: tails holds, for each length, the place that ends it lowest.
+    tails, ends, before = [], [], []
+    for k, y in enumerate(at_b):
+        length = bisect_left(tails, y)
+        tails[length : length + 1], ends[length : length + 1] = [y], [k]
+        before.append(ends[length - 1] if length else -1)
+    chain, k = [], ends[-1] if ends else -1
+    while k >= 0:
+        chain.append((at_a[k], at_b[k]))
+        k = before[k]
+    kept = [(0, 0)]
+    for place in reversed(chain):
+        if place[0] - kept[-1][0] > WHOLE // 2:
+            kept.append(place)
+    return kept[1:]
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """The share of shingles that an alignment of two texts matches, of all in either.
+    """The share of words that an alignment of two texts matches, of all in either.
 
-    Only matches in a band around the diagonal can belong to an alignment that
-    reaches ``least``; the longest chain of them that rises in both texts is the
-    alignment.  Below ``least`` the value is only an upper bound."""
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    Below ``least`` the value may be an upper bound: that of the words which
+    both texts hold, in any order."""
     share = lambda matched: matched / (len(a) + len(b) - matched)
-    if share(len(at_a)) < least:
-        return share(len(at_a))
-    band = len(a) + len(b) - 2 * int(least / (1 + least) * (len(a) + len(b)))
-    near = np.abs(at_a - at_b) <= band
-    path = at_b[near][np.argsort(at_a[near])]
-    if (np.diff(path) > 0).all():
-        return share(len(path))
-    tails: list[int] = []
-    for y in path.tolist():
-        k = bisect_left(tails, y)
-        tails[k : k + 1] = [y]
-    return share(len(tails))
+    if share(min(len(a), len(b))) < least:
+        return share(min(len(a), len(b)))
+    held = len(np.intersect1d(told_apart(a), told_apart(b), assume_unique=True))
+    return share(held) if share(held) < least else share(common_words(a, b))
 
 
 def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, copy`` (a digest of the normalized text), ``keys, outline, size`` (in shingles) of every row."""
+    """``key, copy`` (a digest of the normalized text), ``keys, outline, size`` (in words) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,10 +230,10 @@ def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
                 words = normalize(whole or "")
                 own = words or (whole or "").encode("utf-8", "replace")
                 copies.append(None if whole is None else hashlib.blake2b(own, digest_size=16).digest())
-                hashes = shingles(words)
-                keys.append(sketch(hashes).view(np.int64) if words else [])
-                outlines.append(outline(hashes).tobytes() if words else None)
-                sizes.append(len(hashes))
+                single = told_apart(word_hashes(words))
+                keys.append(sketch(shingles(words)).view(np.int64) if words else [])
+                outlines.append(outline(single).tobytes() if words else None)
+                sizes.append(len(single))
             arrays = [batch.column(0), pa.array(copies, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
             arrays += [pa.array(outlines, pa.binary()), pa.array(sizes, pa.int64())]
             yield pa.RecordBatch.from_arrays(arrays, names=["key", "copy", "keys", "outline", "size"])
@@ -181,8 +243,8 @@ def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
     return source.mapInArrow(run, f"key {kind}, copy binary, keys array<long>, outline binary, size long")
 
 
-def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a < b`` of different texts ``key, keys`` to compare first, and the ``key, bucket`` of large buckets.
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of different texts ``key, keys`` to compare first.
 
     In a small bucket every pair is compared.  In a large one every text is
     compared with the bucket's centres: the texts that meet most others over all
@@ -195,7 +257,6 @@ def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     met = F.sum("size").over(Window.partitionBy("key"))
     shared = materialize(shared.withColumn("met", met), "near_duplicates", "shared")
     large = shared.where(F.col("size") > SMALL_BUCKET)
-    crowded = large.select("key", "bucket")
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "key"))
     centres = large.withColumn("place", place).where(F.col("place") <= CENTRES)
     centres = centres.groupBy("bucket").agg(F.first("size").alias("n"), F.collect_list("key").alias("centres"))
@@ -204,7 +265,7 @@ def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     small = shared.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list("key").alias("keys"))
     small = small.select(F.explode("keys").alias("key"), "keys").select("key", F.explode("keys").alias("other"))
     pairs = large.union(small).where("key <> other")
-    return pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), crowded
+    return pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
 
 
 def _links(docs: DataFrame, pairs: DataFrame, key: str, text: str, least: float) -> DataFrame:
@@ -236,7 +297,7 @@ def _links(docs: DataFrame, pairs: DataFrame, key: str, text: str, least: float)
                 for end in ("a", "b"):
                     own = batch.column(end)[row].as_py()
                     if last[end][0] != own:
-                        last[end] = (own, shingles(normalize(batch.column(f"{end}_text")[row].as_py())))
+                        last[end] = (own, word_hashes(normalize(batch.column(f"{end}_text")[row].as_py())))
                     sides.append(last[end][1])
                 kept.append(similarity(*sides, least) >= least)
             yield batch.select(["a", "b"]).filter(pa.array(kept))
@@ -245,19 +306,27 @@ def _links(docs: DataFrame, pairs: DataFrame, key: str, text: str, least: float)
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def _mixed(texts: DataFrame, named: DataFrame) -> DataFrame:
+    """``key, bucket, n`` of the texts in large buckets that hold several classes."""
+    members = texts.select("key", "keys").join(named, "key").select("key", "class", F.explode("keys").alias("bucket"))
+    members = materialize(members, "near_duplicates", "buckets")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    sizes = materialize(sizes.where((F.col("n") > SMALL_BUCKET) & (F.col("low") != F.col("high"))).select("bucket", "n", F.col("n").alias("size")), "near_duplicates", "mixed")
+    found = lookup(members, sizes, "bucket", "n", "key").where("size is not null")
+    return materialize(found.select("key", "bucket", F.col("size").alias("n")), "near_duplicates", "crowded")
+
+
 def _apart(members: DataFrame, least: float, start: int, portion: int) -> DataFrame:
     """Pairs ``a < b`` of one bucket, but of different classes, that may reach ``least``; ``full`` if there may be more.
 
-    ``members`` has ``key, bucket, outline, size``, the class ``first`` that
+    ``members`` has ``key, bucket, n, outline, size``, the class ``first`` that
     orders the pairs and the present ``class``.  Of the pairs of two first
     classes in two blocks, nearest outlines first, those from ``start`` on are
     given, ``portion`` at most."""
-    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-    mixed = mixed.where("low <> high").select("bucket", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    members = lookup(members, materialize(mixed, "near_duplicates", "mixed"), "bucket", "n", "key").where("blocks is not null")
+    members = members.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     members = members.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
     members = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("blocks", "with")
+    members = members.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("blocks", "with", "n")
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("key").combine_chunks()
@@ -279,7 +348,7 @@ def _apart(members: DataFrame, least: float, start: int, portion: int) -> DataFr
     return members.groupBy("bucket", "low", "high").applyInArrow(run, f"a {kind}, b {kind}, full boolean")
 
 
-def _join_classes(docs: DataFrame, texts: DataFrame, crowded: DataFrame, classes: DataFrame, key: str, text: str, least: float) -> DataFrame:
+def _join_classes(docs: DataFrame, texts: DataFrame, classes: DataFrame, key: str, text: str, least: float) -> DataFrame:
     """``key, class`` of all texts, after the links within large buckets that ``classes`` lacks.
 
     One link joins two classes, so each round aligns only some pairs of every
@@ -287,8 +356,11 @@ def _join_classes(docs: DataFrame, texts: DataFrame, crowded: DataFrame, classes
     in one class, aligned, or ruled out by its outlines."""
     named = texts.join(classes, F.col("key") == F.col("node"), "left").select("key", F.coalesce("component", "key").alias("class"))
     named = materialize(named, "near_duplicates", "classes")
-    members = crowded.join(texts.select("key", "outline", "size"), "key").join(named.withColumnRenamed("class", "first"), "key")
-    members = materialize(members, "near_duplicates", "crowded")
+    members = _mixed(texts, named)
+    if members.isEmpty():
+        return named
+    members = members.join(texts.select("key", "outline", "size"), "key").join(named.withColumnRenamed("class", "first"), "key")
+    members = materialize(members, "near_duplicates", "members")
     start, portion, full = 0, PORTION, True
     while full:
         pairs = _apart(members.join(named, "key"), least, start, portion).groupBy("a", "b").agg(F.max("full").alias("full"))
@@ -322,9 +394,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         F.count("*").alias("n"), F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("keys", "outline", "size")]
     )
     texts = materialize(texts, "near_duplicates", "distinct")
-    pairs, crowded = _candidates(texts)
-    links = materialize(_links(docs, pairs, key, text, least), "near_duplicates", "links")
-    classes = _join_classes(docs, texts, crowded, components(links), key, text, least)
+    links = materialize(_links(docs, _candidates(texts), key, text, least), "near_duplicates", "links")
+    classes = _join_classes(docs, texts, components(links), key, text, least)
     named = texts.join(classes, "key", "left").select("copy", "n", F.col("key").alias("copy_of"), F.col("class").alias("class_id"))
     named = materialize(named, "near_duplicates", "named")
     found = lookup(rows.select("key", "copy"), named, "copy", "n", "key")
