@@ -1,8 +1,8 @@
 """JSON payload expressions built on Spark's VARIANT type.
 
-The elements of an array are parsed one by one; they and their fields are then
-inspected with ``schema_of_variant`` so that a
-JSON string, an integer, a fraction and ``null`` stay distinguishable.  All of
+The elements of an array and their fields are inspected with
+``schema_of_variant``, so that a JSON string, an integer, a fraction and
+``null`` stay distinguishable.  All of
 this runs in the JVM, with no Python per row.
 """
 
@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-
-def parsed(body: str) -> Column:
-    """The body as a VARIANT, NULL when it is not valid JSON."""
-    return F.expr(f"try_parse_json({body})")
+#: Texts up to this length fit into one VARIANT, whatever they hold.
+LONG_BODY = 16_000_000
 
 
 def json_kind(variant: str) -> Column:
@@ -30,17 +28,29 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def is_array(body: str) -> Column:
-    """Whether the text is a valid JSON array, of any length."""
-    return F.expr(f"json_array_length({body}) IS NOT NULL")
+def _inside(body: str, before: str, after: str) -> str:
+    return f"try_parse_json(concat('{before}', {body}, '{after}'))"
 
 
-def as_array(body: str) -> Column:
-    """The elements of a JSON array given as text, NULL when it is anything else.
+def is_valid(body: str) -> Column:
+    """Whether the text is one valid JSON value and nothing else.
+
+    The parser stops after the first value and ignores the rest.  Text that
+    continues an object or closes it breaks an array, and the other way round,
+    so only a whole value parses inside both."""
+    return F.expr(f"{_inside(body, '{"a":', '}')} IS NOT NULL AND {_inside(body, '[', ']')} IS NOT NULL")
 
-    Each element becomes a VARIANT of its own, so that the size limit of a
-    VARIANT holds for one element and not for the whole text."""
-    return F.expr(f"from_json({body}, 'array<variant>')")
+
+def as_array(body: str) -> Column:
+    """The elements of a valid JSON array given as text, NULL when it is anything else.
+
+    Beyond ``LONG_BODY`` characters the text may not fit into one VARIANT.  Its
+    elements then become VARIANTs one by one, and text after the array is not
+    noticed."""
+    elements = F.expr(f"try_variant_get({_inside(body, '{"a":', '}')}, '$.a', 'array<variant>')")
+    one_by_one = F.expr(f"from_json({body}, 'array<variant>')")
+    long = F.char_length(F.expr(body)) > LONG_BODY
+    return F.when(long, one_by_one).when(is_valid(body), elements)
 
 
 def field_kind(obj: str, name: str) -> Column:

@@ -79,8 +79,11 @@ def line_errors(parsed: DataFrame) -> DataFrame:
 
 
 def dump_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Every dump data line that cannot be loaded as it stands, with its errors."""
-    return line_errors(parsed_lines(_lines(spark, folder)))
+    """Every dump data line that cannot be loaded as it stands, with its errors.
+
+    The parsed fields are stored once: each is looked at many times."""
+    parsed = parsed_lines(_lines(spark, folder)).select(*dump.LOAD_COLUMNS)
+    return line_errors(materialize(parsed, "dump_errors", "parsed"))
 
 
 def dump_section_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -203,11 +203,9 @@ def quarantine_dump_rows(
 
     ``parsed`` holds ``copy_load`` rows (with the raw ``line``).
     Returns (quarantine, kept rows per table).  ``parents`` holds the typed
-    tables the dump rows add to ('city', 'country').  Each round marks rows
-    whose non-NULL foreign key matches neither the typed parent nor a kept
-    dump row of the parent; rounds repeat until nothing changes, and each
-    round's state is written once to the shared work folder, which cuts the
-    lineage."""
+    tables the dump rows add to ('city', 'country').  A row whose non-NULL
+    foreign key matches neither the typed parent nor a kept dump row of the
+    parent is quarantined too; see ``_orphans``."""
     rows = _candidate_rows(parsed)
     specs = WORLD
     # primary key: among rows without reasons, keys held more than once
@@ -227,34 +225,13 @@ def quarantine_dump_rows(
         ).drop("_dup")
         rows[name] = materialize(df, "quarantine", f"rows_{name}")
     # foreign keys, to a fixed point, on a narrow graph of keys and references
-    # The typed parents never change, so they are joined once; each round then
-    # joins only against the kept dump keys, which shrink from round to round.
+    # The typed parents never change, so they are joined once.
     parent_keys = _parent_keys(parents, specs).withColumn("in_parent", F.lit(True))
     graph = _key_graph(rows, specs).join(parent_keys, ["ref_table", "ref"], "left").withColumn(
         "in_parent", F.coalesce("in_parent", F.lit(False))
     )
     graph = materialize(graph, "quarantine", "graph")
-    kept_before = graph.where("ok").count()
-    while True:
-        kept_keys = (
-            graph.where(F.col("ok") & F.col("key").isNotNull())
-            .select(F.col("table_name").alias("ref_table"), F.col("key").alias("ref"))
-            .distinct()
-            .withColumn("known", F.lit(True))
-        )
-        flagged = graph.join(kept_keys, ["ref_table", "ref"], "left")
-        orphan = F.col("ok") & F.col("ref").isNotNull() & ~F.col("in_parent") & F.col("known").isNull()
-        graph = flagged.select(
-            "file_name", "line_no", "table_name", "key", "ref_table", "ref", "in_parent",
-            (F.col("ok") & ~orphan).alias("ok"),
-            (F.col("orphan") | orphan).alias("orphan"),
-        )
-        graph = materialize(graph, "quarantine", "graph")
-        kept_after = graph.where("ok").count()
-        if kept_after == kept_before:
-            break
-        kept_before = kept_after
-    orphans = graph.where("orphan").select(*LOAD_KEY, F.lit(True).alias("_orphan"))
+    orphans = _orphans(graph).select(*LOAD_KEY, F.lit(True).alias("_orphan"))
     for name in specs:
         rows[name] = (
             rows[name].join(orphans, LOAD_KEY, "left")
@@ -271,6 +248,25 @@ def quarantine_dump_rows(
     return quarantine, kept
 
 
+def _orphans(graph: DataFrame) -> DataFrame:
+    """The rows of ``graph`` that refer to no parent, or only to rows that are themselves orphans.
+
+    Kept dump keys are unique, so a key is gone as soon as its row is.  Each
+    round therefore looks only for rows that refer to the keys lost in the
+    round before, and no row is found twice.  The graph itself is never
+    rewritten; there are as many rounds as the longest chain of references."""
+    referring = graph.where(F.col("ok") & F.col("ref").isNotNull() & ~F.col("in_parent"))
+    referring = referring.select(*LOAD_KEY, "table_name", "key", "ref_table", "ref")
+    kept = graph.where(F.col("ok") & F.col("key").isNotNull()).select(F.col("table_name").alias("ref_table"), F.col("key").alias("ref"))
+    lost = found = materialize(referring.join(kept, ["ref_table", "ref"], "left_anti"), "quarantine", "lost")
+    while True:
+        keys = lost.where(F.col("key").isNotNull()).select(F.col("table_name").alias("ref_table"), F.col("key").alias("ref"))
+        lost = materialize(referring.join(keys, ["ref_table", "ref"], "left_semi"), "quarantine", "lost")
+        if lost.isEmpty():
+            return found
+        found = found.unionByName(lost)
+
+
 def _key_graph(rows: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
     """One narrow row per dump row: its own key (for single-column keys), the
     table and key it references, and whether it is still kept.  Keys are
@@ -287,7 +283,6 @@ def _key_graph(rows: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataF
                 F.lit(fk.parent if fk else None).cast("string").alias("ref_table"),
                 (F.col(fk.columns[0]).cast("string") if fk else F.lit(None).cast("string")).alias("ref"),
                 (F.size("reasons") == 0).alias("ok"),
-                F.lit(False).alias("orphan"),
             )
         )
     graph = parts[0]

@@ -238,7 +238,8 @@ def delete_all(spark: SparkSession, folder: str, root: str | None = None) -> Dat
     for name, refs in referenced.items():
         hits = None
         for child, ccol, parent, pcol in refs:
-            keys = reads.key_set(child, ccol, "k").join(reads.key_set(parent, pcol, "k"), "k", "left_semi")
+            # Only the child's distinct keys are moved; the parent's rows stay where they are read.
+            keys = parent.select(F.col(pcol).alias("k")).join(reads.key_set(child, ccol, "k"), "k", "left_semi")
             hits = keys if hits is None else hits.unionByName(keys)
         rows = tables[name].agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name))
         if hits is None:

@@ -27,8 +27,8 @@ def response_problems(responses: DataFrame) -> DataFrame:
     problem = (
         F.when(F.col("status") != OK_STATUS, F.lit("status"))
         .when(body.isNull(), F.lit("no_body"))
-        .when(payload.is_array("body"), None)
-        .when(payload.parsed("body").isNull(), F.lit("malformed"))
+        .when(payload.as_array("body").isNotNull(), None)
+        .when(~payload.is_valid("body"), F.lit("malformed"))
         .otherwise(F.lit("not_array"))
     )
     return (

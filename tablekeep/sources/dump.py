@@ -35,8 +35,10 @@ TERMINATOR = "\\."
 # `SET client_encoding = '<name>';`
 ENCODING = r"^SET client_encoding = '([^']*)';\z"
 DEFAULT_ENCODING = tx.UTF8
-# Width of the line-number bins used to join lines to their section.
-BIN_LINES = 1 << 16
+# Width of the line-number bins used to join lines to their section.  A line is
+# compared with every section of its bin, so bins are kept narrow; a long section
+# costs one row per bin.
+BIN_LINES = 1 << 12
 
 SPLIT_COLUMNS = ["file_name", "line_no", "table_name", "columns", "line", "terminated"]
 LOAD_COLUMNS = ["file_name", "line_no", "table_name", "columns", "fields", "error"]

@@ -224,6 +224,19 @@ def test_json_source_types_and_skips(spark):
     assert problems == {3: "not_array", 4: "malformed", 5: "no_body", 6: "status"}
 
 
+def test_only_whole_json_values_are_valid(spark):
+    # made-up bodies, most of them damaged on purpose
+    arrays = ["[]", " [1]\n", '[{"a":1,"a":2}]', '["\\t"]', "[[1],[2]]"]
+    others = ["null", "1", '{"a":[1]}', '"[1]"']
+    broken = ["", " ", "[1", "[1] junk", "[1]]", "[1]}", "[1],[2]", '[1],"b":[2]', '[1],"a":[2]', "[1]} junk", "[{'a':1}]", '["\t"]', '["\n"]', "[1,]", "[NaN]", "[01]", "]["]
+    df = spark.createDataFrame(
+        [(i, T0, 200, b) for i, b in enumerate([*arrays, *others, *broken])], "response_id bigint, received_at timestamp, status int, body string"
+    )
+    found = dict(rows(api.response_problems(df), ["response_id", "problem"]))
+    assert [found.get(i) for i in range(df.count())] == [None] * len(arrays) + ["not_array"] * len(others) + ["malformed"] * len(broken)
+    assert {r.response_id for r in api.json_source(df).collect()} == {2}
+
+
 # ---- schema --------------------------------------------------------------------------------------
 
 
