@@ -22,7 +22,10 @@ from tablekeep.llm.skew import lookup
 from tablekeep.llm.url_filter import host_of
 from tablekeep.session import materialize
 
-MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*>|&#?\w+;", re.S | re.I)
+#: Where markup starts; what a script, a style or a comment holds is no text either.
+MARKUP = re.compile(r"(<script\b|<style\b|<!--)|<[^<>]*>|&#?\w+;", re.I)
+TAG = re.compile(r"<[^<>]*>")
+ENDS = {"<script": re.compile(r"</script\s*>", re.I), "<style": re.compile(r"</style\s*>", re.I), "<!--": re.compile("-->")}
 TABLE_BITS = 16
 #: A text counts as this many independent letter sequences at most: neighbours overlap.
 TEXT_WEIGHT = 30.0
@@ -31,6 +34,28 @@ PRIOR_PAGES = 5.0
 TRAINING_ROWS = 4000
 
 
+def visible(html: str) -> str:
+    """The text of a page, with a space for each piece of markup.
+
+    A script, style or comment that is never closed is an ordinary tag.  Its end
+    is looked for only once in a page."""
+    parts, start, at, open_ended = [], 0, 0, set()
+    while found := MARKUP.search(html, at):
+        end = found.end()
+        if kind := (found[1] or "").lower():
+            closed = None if kind in open_ended else ENDS[kind].search(html, end)
+            if not closed:
+                open_ended.add(kind)
+                closed = TAG.match(html, found.start())
+            if not closed:
+                at = found.start() + 1
+                continue
+            end = closed.end()
+        parts.append(html[start : found.start()])
+        start = at = end
+    return " ".join([*parts, html[start:]])
+
+
 def sequences(text: str) -> np.ndarray:
     """Table places of all sequences of three bytes in the lower-case words of ``text``."""
     words = " ".join(re.findall(r"[^\W\d_]+", text.lower()))
@@ -42,14 +67,15 @@ def sequences(text: str) -> np.ndarray:
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-likelihood of each letter sequence in each of them.
 
-    At most ``rows`` labelled rows, drawn from all of them, are used."""
+    At most ``rows`` labelled rows, drawn from all of them, are used.  Without
+    any, the only language is ``und``, undetermined."""
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     counts: dict[str, np.ndarray] = {}
     for row in bounded_sample(known, rows):
         found = np.bincount(sequences(row["text"]), minlength=1 << TABLE_BITS)
         counts[row["lang"]] = counts.get(row["lang"], 0.5) + found
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return ["und"], np.zeros((1 << TABLE_BITS, 1), np.float32)
     names = sorted(counts)
     table = np.stack([counts[x] for x in names], axis=1)
     return names, np.log(table / table.sum(axis=0)).astype(np.float32)
@@ -68,7 +94,7 @@ def _score(pages: DataFrame, names: list[str], table: np.ndarray) -> DataFrame:
         for batch in batches:
             scores = []
             for html in batch["html"].to_pylist():
-                places = sequences(MARKUP.sub(" ", html or ""))
+                places = sequences(visible(html or ""))
                 mean = table[places].mean(axis=0, dtype=np.float64) if len(places) > 1 else np.zeros(len(names))
                 scores.append((mean * min(len(places), TEXT_WEIGHT)).tolist())
             rest = batch.drop_columns(["html"])

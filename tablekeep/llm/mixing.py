@@ -160,16 +160,18 @@ def mix(
 
 
 def take(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken, columns unchanged.
+    """The mix itself: each row of ``docs`` as often as it is taken, columns unchanged, whatever their names.
 
     The copies of a document with several equal rows are dealt over them by chance."""
+    own = "mix"
+    while own in map(str.lower, docs.columns):
+        own += "_"
     mixed = mix(docs, key, source, text, **options).where("copies > 0")
-    mixed = mixed.select(
-        F.col(key).alias("_key"), F.col(source).alias("_source"), F.col("size").alias("_size"), "n_rows", "copies"
-    )
+    parts = F.struct(F.col(key).alias("key"), F.col(source).alias("source"), "size", "n_rows", "copies")
+    mixed, found = mixed.select(parts.alias(own)), F.col(own)
     size = F.coalesce(n_words(docs[text]), F.lit(0).cast("long"))
-    same = docs[key].eqNullSafe(F.col("_key")) & docs[source].eqNullSafe(F.col("_source")) & (size == F.col("_size"))
-    chance = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("n_rows"))
-    times = F.floor(F.col("copies") / F.col("n_rows")) + (chance < F.pmod("copies", "n_rows")).cast("long")
-    repeated = docs.join(mixed, same).withColumn("_times", times.cast("int")).where("_times > 0")
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns])
+    same = docs[key].eqNullSafe(found["key"]) & docs[source].eqNullSafe(found["source"]) & (size == found["size"])
+    chance = F.pmod(F.xxhash64(F.monotonically_increasing_id()), found["n_rows"])
+    times = F.floor(found["copies"] / found["n_rows"]) + (chance < F.pmod(found["copies"], found["n_rows"])).cast("long")
+    repeated = docs.join(mixed, same).withColumn(own, times.cast("int")).where(found > 0)
+    return repeated.withColumn(own, F.explode(F.sequence(F.lit(1), found))).select(*[docs[c] for c in docs.columns])
