@@ -53,7 +53,7 @@ def copy_fields(text: Column) -> Column:
 
 def field_escape_ok(field: Column) -> Column:
     """The field is NULL or all its backslashes start a known escape."""
-    return (field == F.lit(COPY_NULL)) | field.rlike(VALID_ESCAPES)
+    return ~field.contains("\\") | (field == F.lit(COPY_NULL)) | field.rlike(VALID_ESCAPES)
 
 
 def unescape_field(field: Column) -> Column:
@@ -68,6 +68,6 @@ def unescape_field(field: Column) -> Column:
             F.lit("\r"),
         ),
     )
-    return F.when(field == F.lit(COPY_NULL), F.lit(None).cast("string")).when(
+    return F.when(~field.contains("\\"), field).when(field == F.lit(COPY_NULL), F.lit(None).cast("string")).when(
         field.rlike(VALID_ESCAPES), F.array_join(plain, "\\")
     )
