@@ -72,6 +72,25 @@ def delete_by_id(df: DataFrame, ids: DataFrame, key: str, blocked: DataFrame | N
     return df.join(removed, key, "left_anti")
 
 
+def last_changes(
+    changes: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    order_by: Sequence[str],
+    blocked: DataFrame | None = None,
+    op: str = "op",
+) -> DataFrame:
+    """Per key the change that decides its state: ``key``, ``op`` and ``columns``.
+
+    Changes that cannot be applied do not count, nor do deletes of keys in ``blocked``."""
+    applied = valid_changes(changes, op=op, key=key)
+    if blocked is not None:
+        flags = blocked.select(key).distinct().withColumn("_blocked", F.lit(True))
+        refused = (F.col(op) == DELETE) & F.coalesce(F.col("_blocked"), F.lit(False))
+        applied = applied.join(flags, key, "left").where(~refused).drop("_blocked")
+    return winners(applied, key, [op, *columns], order_by)
+
+
 def apply_changes(
     df: DataFrame,
     changes: DataFrame,
@@ -86,12 +105,7 @@ def apply_changes(
     The last applied change decides a key's state: a save leaves one row with
     its values, a delete none.  Deletes of keys in ``blocked`` are refused and
     skipped.  Keys with no applied change keep all their rows."""
-    applied = valid_changes(changes, op=op, key=key)
-    if blocked is not None:
-        flags = blocked.select(key).distinct().withColumn("_blocked", F.lit(True))
-        refused = (F.col(op) == DELETE) & F.coalesce(F.col("_blocked"), F.lit(False))
-        applied = applied.join(flags, key, "left").where(~refused).drop("_blocked")
-    best = winners(applied, key, [op, *columns], order_by)
+    best = last_changes(changes, key, columns, order_by, blocked, op)
     kept = df.join(best.select(key), key, "left_anti")
     saved = best.where(F.col(op) == SAVE).select(*df.columns)
     return kept.unionByName(saved)

@@ -19,6 +19,7 @@ from tablekeep.operators.schema import column_comments, evolve_schema
 from tablekeep.session import job_folder, materialize, read_table, run_folder
 from tablekeep.sources import api
 from tablekeep.sources import json_lines as jl
+from tablekeep.sources.keyed_files import KeyedFiles
 from tablekeep.sources.versions import VersionStore
 from tablekeep.spec import CITY, CONTINENTS, COUNTRY, COUNTRY_LANGUAGE, GNP_COMMENT
 
@@ -288,6 +289,19 @@ def apply_city_changes(spark: SparkSession, folder: str, root: str | None = None
     return store.read("city")
 
 
+def merge_city_changes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The state of ``apply_city_changes``, reached by rewriting only the files that hold a changed city.
+
+    The city table is first written by ranges of its id, as a store that takes
+    many small batches keeps it."""
+    cities = KeyedFiles(spark, f"{root or run_folder(spark, 'merge_city_changes')}/city", "id")
+    cities.replace(_t(spark, folder, "city"))
+    changes = ch.last_changes(_t(spark, folder, "city_changes"), "id", SAVED_COLUMNS, CHANGE_ORDER, _capitals(spark, folder))
+    changes = materialize(changes, "merge_city_changes", "changes")
+    cities.merge(changes.where(F.col("op") == ch.SAVE).drop("op"), changes.where(F.col("op") == ch.DELETE))
+    return cities.read()
+
+
 def refused_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """Valid deletes of the change batch that are refused because a country
     names the city as its capital: change_id, id and the referencing code."""
