@@ -4,6 +4,9 @@
   bounds, mean byte width and the most common values with their counts.
 * ``approx_stats``: exact row and NULL counts with approximate distinct counts
   and quartiles, in one pass.
+* ``column_sketches``, ``merge_sketches`` and ``sketch_stats``: the same numbers
+  from small summaries that can be stored, so that after an append only the new
+  rows are read.
 * ``histogram``: equal-depth bucket bounds of a numeric column.
 
 Scalar statistics of all columns come from one wide aggregate (one scan,
@@ -23,6 +26,9 @@ NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.Do
 FLOATING = (T.FloatType, T.DoubleType)
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 TOP_BINS = 512
+#: Size parameters of the stored summaries: distinct counts within about 1%, ranks within about 0.2%.
+DISTINCT_BITS = 14
+RANK_SIZE = 2000
 
 
 def _value_text(c: str, dtype: T.DataType) -> Column:
@@ -226,6 +232,48 @@ def approx_stats(df: DataFrame, accuracy: int = 10_000, rsd: float = 0.01) -> Da
     )
 
 
+def column_sketches(df: DataFrame) -> DataFrame:
+    """One row per column with summaries that ``merge_sketches`` can add up.
+
+    ``position, column_name, rows, nulls, distinct`` (a HyperLogLog sketch) and
+    ``ranks`` (a KLL sketch of a numeric column's values)."""
+    columns = []
+    for i, f in enumerate(df.schema.fields):
+        number = F.col(f.name).cast("double") if isinstance(f.dataType, INTEGRAL + FLOATING) else F.lit(None).cast("double")
+        text = _value_text(f.name, f.dataType)
+        columns.append(F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), text.alias("value"), number.alias("number")))
+    values = df.select(F.explode(F.array(*columns)).alias("c")).select("c.*")
+    return values.groupBy("position", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.hll_sketch_agg("value", DISTINCT_BITS).alias("distinct"),
+        F.kll_sketch_agg_double("number", RANK_SIZE).alias("ranks"),
+    )
+
+
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """The summaries of several sets of rows as one per column."""
+    return sketches.groupBy("position", "column_name").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("nulls").alias("nulls"),
+        F.hll_union_agg("distinct").alias("distinct"),
+        F.kll_merge_agg_double("ranks").alias("ranks"),
+    )
+
+
+def sketch_stats(sketches: DataFrame) -> DataFrame:
+    """The columns of ``approx_stats`` from merged summaries."""
+    ranked = F.kll_sketch_get_n_double("ranks") > 0
+    quartiles = F.kll_sketch_get_quantile_double("ranks", F.array(*map(F.lit, (0.25, 0.5, 0.75))))
+    return sketches.orderBy("position").select(
+        "column_name",
+        "rows",
+        "nulls",
+        F.hll_sketch_estimate("distinct").alias("approx_distinct"),
+        F.when(ranked, quartiles).alias("quartiles"),
+    )
+
+
 def histogram(df: DataFrame, column: str, buckets: int = 100, accuracy: int = 10_000) -> DataFrame:
     """Equal-depth bounds of ``column``: bound 0 is the exact minimum, bound
     ``buckets`` the exact maximum, the others values whose rank lies within

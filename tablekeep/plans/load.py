@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tablekeep.operators import constraints as cons
 from tablekeep.operators import stats
+from tablekeep.operators.changes import SAVE, valid_changes
 from tablekeep.operators.conform import conform_errors, conform_table, conform_types
 from tablekeep.operators.schema import with_spec_comments
 from tablekeep.plans import dumps
-from tablekeep.session import job_folder, materialize, read_table
+from tablekeep.session import job_folder, materialize, read_table, run_folder
 from tablekeep.sources.versions import VersionStore
 from tablekeep.spec import WORLD, TableSpec
 
@@ -152,6 +153,21 @@ def table_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
     return stats.approx_stats(read_table(spark, folder, "city"))
 
 
+def profile_after_append(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The cheap profile of city together with the states that the change batch saves.
+
+    The summaries of city are stored once.  Only the appended rows are read
+    for the new profile, and the merged summaries are stored for the next one."""
+    store = VersionStore(spark, root or f"{run_folder(spark, 'profile_after_append')}/profile")
+    city = read_table(spark, folder, "city")
+    if store.latest_version() is None:
+        store.write_version({"sketches": stats.column_sketches(city)})
+    saved = valid_changes(read_table(spark, folder, "city_changes"), ops=(SAVE,)).select(*city.columns)
+    merged = stats.merge_sketches(store.read("sketches").unionByName(stats.column_sketches(saved)))
+    store.write_version({"sketches": merged})
+    return stats.sketch_stats(store.read("sketches"))
+
+
 def column_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The 101 equal-depth bounds of city.population."""
     return stats.histogram(read_table(spark, folder, "city"), "population")

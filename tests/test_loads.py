@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tablekeep.operators import stats
 from tablekeep.plans import dumps, load
 from tablekeep.spec import CITY, CONTINENTS, COUNTRY, COUNTRY_LANGUAGE, WORLD
 from tests import dump_reference as ref
@@ -229,9 +230,10 @@ def test_analyze_tables(spark, folder, tables):
                     assert r.min_num == pytest.approx(min(nums)) and r.max_num == pytest.approx(max(nums))
 
 
-def test_table_stats_approx(spark, folder, tables):
-    rows = tables["city"]
-    for r in load.table_stats_approx(spark, folder).collect():
+def _check_profile(found, rows):
+    """Exact counts, distinct values within 5% and quartiles within 1% in rank."""
+    assert [r.column_name for r in found] == CITY.column_names
+    for r in found:
         values = [row[r.column_name] for row in rows if row[r.column_name] is not None]
         assert r.rows == len(rows) and r.nulls == len(rows) - len(values)
         exact = len(set(values))
@@ -249,6 +251,24 @@ def test_table_stats_approx(spark, folder, tables):
             assert r.quartiles is None
 
 
+def test_table_stats_approx(spark, folder, tables):
+    _check_profile(load.table_stats_approx(spark, folder).collect(), tables["city"])
+
+
+def test_profile_after_append(spark, folder, tables, scratch):
+    changes = spark.read.parquet(f"{folder}/city_changes.parquet").where("lower(trim(op)) = 'save' AND id IS NOT NULL")
+    saved = [r.asDict() for r in changes.select(*CITY.column_names).collect()]
+    _check_profile(load.profile_after_append(spark, folder, f"{scratch}/profile").collect(), tables["city"] + saved)
+    # The next append adds to the stored profile.
+    _check_profile(load.profile_after_append(spark, folder, f"{scratch}/profile").collect(), tables["city"] + 2 * saved)
+
+
+def test_summaries_of_no_rows(spark):
+    empty = stats.column_sketches(spark.createDataFrame([(None, None)], "a int, b string"))
+    found = stats.sketch_stats(stats.merge_sketches(empty.union(empty))).collect()
+    assert [tuple(r) for r in found] == [("a", 2, 2, 0, None), ("b", 2, 2, 0, None)]
+
+
 def test_column_histogram(spark, folder, tables):
     values = sorted(r["population"] for r in tables["city"] if r["population"] is not None)
     bounds = sorted((r.bucket, r.bound) for r in load.column_histogram(spark, folder).collect())
