@@ -111,6 +111,24 @@ def apply_changes(
     return kept.unionByName(saved)
 
 
+def net_changes(df: DataFrame, last: DataFrame, key: str, columns: Sequence[str], op: str = "op") -> DataFrame:
+    """What the deciding changes ``last`` (see ``last_changes``) make of ``df``, one row per key that differs afterwards.
+
+    ``action`` is 'insert', 'delete' or 'update'.  ``changed`` names the columns
+    in which an earlier row differs from the new one; it is empty for inserts,
+    deletes, and updates that only remove surplus rows.  ``columns`` are those of
+    the new row, NULL for a delete."""
+    old = df.select(F.col(key), F.lit(True).alias("_held"), *[F.col(c).alias(f"_old_{c}") for c in columns])
+    differs = [F.max(F.coalesce("_held", F.lit(False)) & ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))).alias(f"_new_{c}") for c in columns]
+    pairs = last.join(old, key, "left").groupBy(key, op, *columns).agg(F.count("_held").alias("_rows"), *differs)
+    saved, held = F.col(op) == SAVE, F.col("_rows") > 0
+    names = F.array_compact(F.array(*[F.when(F.col(f"_new_{c}"), c) for c in columns]))
+    action = F.when(saved & ~held, "insert").when(~saved & held, "delete").when(saved & ((F.col("_rows") > 1) | (F.size(names) > 0)), "update")
+    found = pairs.select(key, action.alias("action"), names.alias("changed"), *[F.when(saved, F.col(c)).alias(c) for c in columns])
+    changed = F.when(F.col("action") == "update", F.col("changed")).otherwise(F.array().cast("array<string>"))
+    return found.where(F.col("action").isNotNull()).withColumn("changed", changed)
+
+
 def refused_deletes(
     changes: DataFrame, references: DataFrame, key: str, op: str = "op"
 ) -> DataFrame:

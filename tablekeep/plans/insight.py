@@ -44,6 +44,39 @@ def country_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def region_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions, continents and the world compared: people, density, economy, life expectancy and city dwellers.
+
+    ``level`` is 'region', 'continent' or 'world'.  A figure uses the country rows
+    that have all its inputs; NaN and infinite numbers count as absent."""
+    country, city = (read_table(spark, folder, n) for n in ("country", "city"))
+    cities = city.groupBy(F.col("country_code").alias("code")).agg(F.sum("population").alias("urban"))
+    finite = lambda c: F.when(~F.isnan(c) & (F.abs(c) != float("inf")), F.col(c).cast("double"))
+    rows = country.join(cities, "code", "left").select(
+        "continent", "region", "population", "gnp", "gnp_old",
+        finite("surface_area").alias("area"), finite("life_expectancy").alias("years"), F.coalesce("urban", F.lit(0)).alias("urban"),
+    )
+
+    def ratio(above: Column, below: Column) -> Column:
+        """The totals of both over the rows that have both; NULL where the divisor is 0."""
+        both = above.isNotNull() & below.isNotNull()
+        total = lambda c: F.sum(F.when(both, c)).cast("double")
+        return F.when(total(below) != 0, total(above) / total(below))
+
+    people = F.col("population")
+    level = F.when(F.grouping("continent") == 1, "world").when(F.grouping("region") == 1, "continent").otherwise("region")
+    return rows.rollup("continent", "region").agg(
+        level.alias("level"),
+        F.count("*").alias("countries"),
+        F.coalesce(F.sum(people), F.lit(0)).alias("population"),
+        ratio(people, F.col("area")).alias("density"),
+        F.coalesce(F.sum("gnp"), F.lit(0)).cast("decimal(20,2)").alias("gnp"),
+        (100 * ratio(F.col("gnp") - F.col("gnp_old"), F.when(F.col("gnp").isNotNull(), F.col("gnp_old")))).alias("gnp_growth"),
+        ratio(people * F.col("years"), F.when(F.col("years").isNotNull(), people)).alias("life_expectancy"),
+        (100 * ratio(F.col("urban"), people)).alias("urban_percent"),
+    ).select("level", "continent", "region", "countries", "population", "density", "gnp", "gnp_growth", "life_expectancy", "urban_percent")
+
+
 def language_speakers(spark: SparkSession, folder: str) -> DataFrame:
     """Per language: its countries, those where it is official, and an estimate of its speakers.
 

@@ -289,16 +289,26 @@ def apply_city_changes(spark: SparkSession, folder: str, root: str | None = None
     return store.read("city")
 
 
+def city_delta(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The net changes that the change batch makes to city: one row per id whose rows differ afterwards.
+
+    They are published as a table, from which copies of city catch up (see ``merge_city_changes``)."""
+    last = ch.last_changes(_t(spark, folder, "city_changes"), "id", SAVED_COLUMNS, CHANGE_ORDER, _capitals(spark, folder))
+    delta = ch.net_changes(_t(spark, folder, "city"), last, "id", SAVED_COLUMNS)
+    return _write_state(spark, "city_delta", {"delta": delta}, root).read("delta")
+
+
 def merge_city_changes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The state of ``apply_city_changes``, reached by rewriting only the files that hold a changed city.
+    """The state of ``apply_city_changes``, reached from the net changes alone and by rewriting only the files they touch.
 
     The city table is first written by ranges of its id, as a store that takes
     many small batches keeps it."""
-    cities = KeyedFiles(spark, f"{root or run_folder(spark, 'merge_city_changes')}/city", "id")
+    root = root or run_folder(spark, "merge_city_changes")
+    cities = KeyedFiles(spark, f"{root}/city", "id")
     cities.replace(_t(spark, folder, "city"))
-    changes = ch.last_changes(_t(spark, folder, "city_changes"), "id", SAVED_COLUMNS, CHANGE_ORDER, _capitals(spark, folder))
-    changes = materialize(changes, "merge_city_changes", "changes")
-    cities.merge(changes.where(F.col("op") == ch.SAVE).drop("op"), changes.where(F.col("op") == ch.DELETE))
+    delta = city_delta(spark, folder, f"{root}/delta")
+    removed = F.col("action") == "delete"
+    cities.merge(delta.where(~removed).select(*CITY_COLUMNS), delta.where(removed))
     return cities.read()
 
 
