@@ -3,7 +3,8 @@
 A document is kept when it fails no rule.  Which rule is tried first changes
 nothing in the result but much in the cost: the rules are ordered by how many
 documents they reject per second, both measured on a sample, and a ``CASE``
-expression stops at the first rule that rejects.
+expression stops at the first rule that rejects.  What several rules look at
+is measured once per document, before the first rule.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.llm.sampling import bounded_sample
+
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-SAMPLE_ROWS = 300
+SAMPLE_ROWS = 1000
 
 
 def _let(value: Column, body) -> Column:
@@ -105,22 +108,39 @@ FURTHER_RULES = {
 RULES = BASE_RULES | FURTHER_RULES
 
 
+#: Measures that several rules look at.
+SHARED = ("n_words", "word_chars")
+
+
+def _seconds(work) -> float:
+    """The shorter of two runs, so that compiling counts for little."""
+    taken = []
+    for _ in range(2):
+        began = time.perf_counter()
+        work()
+        taken.append(time.perf_counter() - began)
+    return min(taken)
+
+
 def rule_order(docs: DataFrame, text: str = "text", rules=RULES, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of ``rules``, most rejections per second first.
 
-    Cost and selectivity come from at most ``sample_rows`` texts.  They only
-    decide the order in which rules are tried, never the result."""
+    Cost and selectivity come from at most ``sample_rows`` texts, drawn from all.
+    The cost of starting a job and of the shared measures, which every document
+    pays, is left out.  Both only decide the order in which rules are tried,
+    never the result."""
     spark = docs.sparkSession
-    rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).take(sample_rows)
-    if not rows:
+    texts = bounded_sample(docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")), sample_rows)
+    if not texts:
         return list(rules)
-    sample = spark.createDataFrame(rows, "text string").coalesce(1)
+    measured = spark.createDataFrame(texts, "text string").select("text", *[MEASURES[m](F.col("text")).alias(m) for m in SHARED])
+    sample = spark.createDataFrame(measured.collect(), measured.schema).coalesce(1)
+    start = _seconds(sample.agg(F.count_if(F.col("n_words") < 0)).collect)
     worth = {}
     for name, rule in rules.items():
-        fails = rule(lambda measure: MEASURES[measure](F.col("text")))
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(fails)).first()[0]
-        worth[name] = (rejected + 0.5) / (time.perf_counter() - began)
+        fails = rule(lambda measure: F.col(measure) if measure in SHARED else MEASURES[measure](F.col("text")))
+        found = sample.agg(F.count_if(fails))
+        worth[name] = (found.first()[0] + 0.5) / max(_seconds(found.collect) - start, 0.001)
     return sorted(rules, key=worth.get, reverse=True)
 
 
@@ -147,7 +167,14 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
 
 
 def keep(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that fail no rule, all columns unchanged."""
+    """The rows of ``docs`` that fail no rule, all columns unchanged.
+
+    A null text counts as a text without words, so it goes.  Equal rows stay or
+    go together, and an empty table stays empty."""
     whole = F.coalesce(F.col(text), F.lit(""))
     order = rule_order(docs, text)
-    return docs.where(~rejected_by(order, lambda measure: MEASURES[measure](whole)))
+
+    def fails(known: Column) -> Column:
+        return rejected_by(order, lambda measure: known[measure] if measure in SHARED else MEASURES[measure](whole))
+
+    return docs.where(~_let(F.struct(*[MEASURES[m](whole).alias(m) for m in SHARED]), fails))
