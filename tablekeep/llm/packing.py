@@ -3,13 +3,15 @@
 Texts are tokenized once, in their whole length.  Only the lengths of the
 pieces take part in the packing: groups of pieces are packed independently,
 each by a branch-and-bound search that completes one sequence after another
-around the longest piece still open.
+around the longest piece still open.  Every sequence gets the fullest filling
+that the open pieces allow; a completed sequence is not opened again.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,7 +23,8 @@ from tablekeep.session import materialize
 
 SEQUENCE = 2048
 GROUP_ROWS = 20_000
-SEARCH_STEPS = 400
+#: Branches looked at before the exact waste bounds, which cost more than a short search, are built.
+PATIENCE = 200
 #: Words remembered per task; a full memory is emptied, which costs only time.
 MEMORY_WORDS = 1_000_000
 
@@ -86,34 +89,47 @@ def cut(docs: DataFrame, tokenizer_file: str, key: str, text: str, length: int =
     return source.mapInArrow(run, f"key {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def complete(space: int, counts: list[int], lengths: np.ndarray, steps: int = SEARCH_STEPS) -> list[int]:
-    """Lengths that fill ``space`` best, out of ``counts[length]`` open pieces.
-
-    The best fit (always the longest piece that still fits) is the first
-    incumbent.  The search then tries shorter pieces in its place.  A branch is
-    pruned when even its largest possible filling wastes as much as the
-    incumbent, and fillings with a piece that a longer open one could replace
-    are dominated and come later or never.  ``steps`` bounds the search, not
-    the filling."""
-    best, waste = [], space
-    stack = [(space, space, [])]
-    while stack and waste and steps:
-        steps -= 1
-        left, largest, chosen = stack.pop()
-        at = int(np.searchsorted(lengths, min(left, largest), "right")) - 1
-        while at >= 0 and counts[lengths[at]] <= chosen.count(lengths[at]):
-            at -= 1
-        if at < 0:
+def reachable(space: int, counts: list[int], lengths: list[int]) -> list[int]:
+    """Per length, all totals up to ``space`` of open pieces no longer than it, as the bits of a number."""
+    sums, all_bits, table = 1, (2 << space) - 1, []
+    for length in lengths:
+        left, many = min(counts[length], space // length), 1
+        while left > 0:
+            many = min(many, left)
+            sums |= (sums << length * many) & all_bits
+            left, many = left - many, 2 * many
+        table.append(sums)
+    return table
+
+
+def complete(space: int, counts: list[int], lengths: list[int], patience: int = PATIENCE) -> tuple[list[int], int]:
+    """The lengths that fill ``space`` best, out of ``counts[length]`` open pieces, and the branches looked at.
+
+    ``lengths`` are the open lengths in ascending order.  The best fit (always
+    the longest piece that still fits) is the first incumbent.  From there the
+    search tries shorter pieces, so of two equally full fillings it meets the one
+    with the longer pieces first, which dominates: it leaves the pieces that are
+    easier to place.  A branch is cut when the least waste it can reach is no
+    better than the incumbent's.  Until ``patience`` branches are spent, that
+    bound is zero; then it is exact, and the search goes straight to the optimum."""
+    best, waste, looked, table = [], space, 0, None
+    stack = [(space, len(lengths), ())]
+    while stack and waste:
+        left, end, chosen = stack.pop()
+        looked += 1
+        if looked > patience and table is None:
+            table = reachable(space, counts, lengths)
+        end = bisect_right(lengths, left, 0, end)
+        if not end or (table and left + 1 - (table[end - 1] & ((2 << left) - 1)).bit_length() >= waste):
             continue
-        length = int(lengths[at])
-        if left // length == 1 and left - length >= waste and largest <= left and length * 2 > left and at == 0:
-            continue
-        stack.append((left, length - 1, chosen))
-        taken = [*chosen, length]
-        if left - length < waste:
-            best, waste = taken, left - length
-        stack.append((left - length, length, taken))
-    return best
+        length = lengths[end - 1]
+        stack.append((left, end - 1, chosen))
+        for _ in range(min(counts[length], left // length)):
+            left, chosen = left - length, (*chosen, length)
+            stack.append((left, end - 1, chosen))
+        if left < waste:
+            best, waste = list(chosen), left
+    return best, looked
 
 
 def pack_lengths(lengths: list[int], capacity: int = SEQUENCE) -> list[tuple[int, int]]:
@@ -124,20 +140,21 @@ def pack_lengths(lengths: list[int], capacity: int = SEQUENCE) -> list[tuple[int
     counts = [0] * (capacity + 1)
     for length, rows in open_pieces.items():
         counts[length] = len(rows)
-    there = np.array(sorted(open_pieces))
+    there = sorted(open_pieces)
     places, sequence = [(0, 0)] * len(lengths), 0
-    while len(there):
-        longest = int(there[-1])
+    while there:
+        longest = there[-1]
         counts[longest] -= 1
         offset = 0
-        filling = complete(capacity - longest, counts, there) if longest < capacity else []
+        filling = complete(capacity - longest, counts, there)[0] if longest < capacity else []
         for length in [longest, *filling]:
             places[open_pieces[length].pop()] = (sequence, offset)
             offset += length
         for length in filling:
             counts[length] -= 1
-        if not all(counts[length] for length in {longest, *filling}):
-            there = np.array([x for x in there.tolist() if counts[x]])
+        for length in {longest, *filling}:
+            if not counts[length]:
+                del there[bisect_left(there, length)]
         sequence += 1
     return places
 
@@ -155,7 +172,7 @@ def pack(
     Pieces are dealt evenly into groups of about ``group_rows``; each group
     leaves at most its last sequences short.  Null texts are empty texts, which
     are one id long.  Equal rows are packed one by one, and an empty table gives
-    an empty result."""
+    an empty result.  Columns other than ``key`` and ``text`` are not read."""
     pieces = materialize(cut(docs, tokenizer_file, key, text, length), "packing", "pieces")
     groups = max(1, pieces.count() // group_rows)
 
