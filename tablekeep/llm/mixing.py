@@ -60,37 +60,24 @@ def source_targets(units: DataFrame, weights: tuple[int, ...], max_copies: int =
 def settle(sizes: list[int], p: list[float], draw, last: bool) -> list[float]:
     """Settle the probabilities ``p``: all but at most one become 0 or 1.
 
-    Each document in turn, the largest first, is paired with the pool of all
-    smaller ones.  Probability moves between the two, weighted by words, until
-    the document or the whole pool is certain; the direction is drawn so that
-    no expected value changes.  The words taken in all stay the same up to
-    the last document, which the last level of the tree draws.
-
-    All of the pool changes alike, so ``scale * p + shift`` holds its state."""
-    p = list(p)
-    open_rows = sorted((i for i, x in enumerate(p) if SURE < x < 1 - SURE), key=lambda i: -sizes[i])
-    mass, words = sum(p[i] * sizes[i] for i in open_rows), sum(sizes[i] for i in open_rows)
-    scale, shift = 1.0, 0.0
-    for at, i in enumerate(open_rows):
-        size, mine = sizes[i], scale * p[i] + shift
-        mass, words = mass - p[i] * size, words - size
-        if at == len(open_rows) - 1:
-            p[i] = float(draw() < mine) if last else mine
-            break
-        taken = min(max(scale * mass + shift * words, 0.0), float(words))
-        up, down = min((1 - mine) * size, taken), min(mine * size, words - taken)
-        if draw() * (up + down) < down:
-            mine, keep = mine + up / size, 1 - up / taken if taken else 1.0
-            scale, shift = scale * keep, shift * keep
-        else:
-            mine, keep = mine - down / size, 1 - down / (words - taken) if words > taken else 1.0
-            scale, shift = scale * keep, shift * keep + 1 - keep
-        if SURE < mine < 1 - SURE:
-            for k in open_rows[at + 1 :]:
-                p[k] = float(round(scale * p[k] + shift))
-            p[i] = float(draw() < mine) if last else mine
-            break
-        p[i] = float(round(mine))
+    Two documents at a time, the largest first, exchange words until one of the
+    two is certain; the other one meets the next.  Either may gain, with chances
+    that keep the expected copies of both, and the words taken from the two
+    together never change.  Only the document left over at the end of the whole
+    tree is drawn by itself."""
+    p, held = list(p), None
+    for i in sorted((i for i, x in enumerate(p) if SURE < x < 1 - SURE), key=lambda i: -sizes[i]):
+        if held is None:
+            held = i
+            continue
+        gain = min((1 - p[held]) * sizes[held], p[i] * sizes[i])
+        loss = min(p[held] * sizes[held], (1 - p[i]) * sizes[i])
+        moved = gain if draw() * (gain + loss) < loss else -loss
+        p[held] += moved / sizes[held]
+        p[i] -= moved / sizes[i]
+        held = next((k for k in (held, i) if SURE < p[k] < 1 - SURE), None)
+    if last and held is not None:
+        p[held] = float(draw() < p[held])
     return [float(round(x)) if x <= SURE or x >= 1 - SURE else x for x in p]
 
 

@@ -43,9 +43,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document the mix of sources takes."""
+    """How many words of every document the mix of sources takes.
+
+    The copies of a document with several equal rows are dealt over these rows."""
     mixed = mixing.mix(read_table(spark, folder, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+    rows = mixed.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "n_rows")))
+    rows = rows.withColumn("copies", F.floor((F.col("copies") + F.col("n_rows") - F.col("row")) / F.col("n_rows")))
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
