@@ -1,7 +1,7 @@
 """Writing pages to WARC archives, and reading them back.
 
-Pages are ordered by key and cut into shards of about equal size.  Each task
-writes its shards' files, starting a new file when the compressed size is
+Pages are ordered by key and cut into shards of about equal size, however the
+keys are spread.  Each shard has a task of its own, which writes its files, starting a new file when the compressed size is
 reached, under a temporary name; a finished file gets its final name and a row
 in the manifest.  Readers follow the manifest alone, so what a lost task left
 behind is never read.  The bytes depend only on the pages: a repeated task
@@ -15,11 +15,12 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tablekeep.llm.skew import lookup
 from tablekeep.session import materialize, run_folder
@@ -27,7 +28,10 @@ from tablekeep.session import materialize, run_folder
 REVISIT_BYTES = 1000
 SHARD_BYTES = 32 << 20
 FILE_BYTES = 8 << 20
-BINS = 1 << 14
+#: Keys looked at per shard to find where shards begin; 16 bytes each reach the driver.
+KEYS_PER_SHARD = 100
+#: Bytes of a record besides its payload, about.
+HEADER_BYTES = 500
 NAMES = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the public namespace of URLs
 
 
@@ -86,6 +90,23 @@ def _revisits(pages: DataFrame) -> DataFrame:
     return found.where("key < refers_to").distinct()
 
 
+def shard_starts(pages: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The first key of every shard but the first, so that shards have about ``shard_bytes``.
+
+    They come from the sizes of about ``KEYS_PER_SHARD`` pages per shard, which
+    the keys' hashes pick: the same pages always give the same shards."""
+    sizes = materialize(pages.select("key", (F.octet_length("payload") + HEADER_BYTES).alias("bytes")), "warc", "sizes")
+    rows, total = sizes.agg(F.count("*"), F.sum("bytes")).first()
+    shards = -(-(total or 0) // shard_bytes)
+    if shards < 2:
+        return np.empty(0, np.int64)
+    picked = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int(min(1.0, shards * KEYS_PER_SHARD / rows) * (1 << 30))
+    found = sizes.where(picked).orderBy("key").toPandas()
+    before = found["bytes"].cumsum() - found["bytes"]
+    shard = (before * shards // max(1, found["bytes"].sum())).to_numpy()
+    return np.unique(found["key"].to_numpy()[1:][np.diff(shard) > 0])
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -101,27 +122,25 @@ def write_archives(
     Payloads are ``html`` in UTF-8, null being empty.  Of pages with equal
     payloads of 1,000 bytes or more, the one with the largest key is written
     whole and the others refer to it.  Rows that repeat a page are each written
-    like it.  Rows without a key are not archived.  An empty table gives an
+    like it, in one shard.  Rows without a key are not archived.  An empty table gives an
     empty manifest.  ``folder`` must be shared by all executors."""
     pages = pages.where(F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("key"),
         F.col(url).cast("string").alias("url"),
         F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary").alias("payload"),
     )
-    span = pages.agg(F.min("key"), F.max("key")).first()
-    low, width = span[0] or 0, max(1, -(-((span[1] or 0) - (span[0] or 0) + 1) // BINS))
-    place = lambda rows: rows.withColumn("bin", F.floor((F.col("key") - low) / width))
-    # At most BINS rows: the bytes of each range of keys, added up in order.
-    weights = place(pages).groupBy("bin").agg(F.sum(F.octet_length("payload") + 500).alias("bytes"))
-    before = F.sum("bytes").over(Window.orderBy("bin")) - F.col("bytes")
-    shards = materialize(weights.select("bin", F.floor(before / shard_bytes).alias("shard")), "warc", "shards")
-    count = (shards.agg(F.max("shard")).first()[0] or 0) + 1
+    starts = shard_starts(pages, shard_bytes)
+
+    @F.pandas_udf("int")
+    def shard_of(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, keys.to_numpy(), "right").astype("int32"))
+
     # What a page refers to comes just before the page in its shard's order, so
     # the payloads move only once.
     revisits = _revisits(pages).select("key", F.lit(0).alias("turn"), F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "refers_to", "digest")
     rows = pages.select("key", F.lit(1).alias("turn"), "url", "payload", F.lit(None).cast("long").alias("refers_to"), F.lit(None).cast("string").alias("digest"))
-    rows = place(rows.union(revisits)).join(F.broadcast(shards), "bin").drop("bin")
-    rows = rows.repartition(int(count), "shard").sortWithinPartitions("shard", "key", "turn", "url", "payload")
+    rows = rows.union(revisits).withColumn("shard", shard_of("key"))
+    rows = rows.repartitionById(len(starts) + 1, "shard").sortWithinPartitions("key", "turn", "url", "payload")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
@@ -184,7 +203,7 @@ def read_archives(manifest: DataFrame, key: str = "page_id") -> DataFrame:
     schema = pa.schema(
         [("key", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())]
     )
-    files = manifest.select("file").repartition(max(1, manifest.count()), "file")
+    files = manifest.select("file").repartitionByRange(max(1, manifest.count()), "file")
     found = files.mapInArrow(
         run, "key long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     )
