@@ -51,6 +51,18 @@ def test_mix_reaches_its_targets_and_agrees_with_a_rerun(spark):
     assert mixing.mix(docs(spark).limit(0)).count() == 0
 
 
+def test_pairs_keep_expected_copies_and_words():
+    rng = random.Random(5)
+    sizes, p = [900, 40, 300, 300, 7, 120], [0.1, 0.3, 0.6, 0.9, 0.5, 0.25]
+    total, runs = [0.0] * len(p), 20_000
+    for _ in range(runs):
+        open_ones = mixing.settle(sizes, p, rng.random, False)
+        assert sum(0 < x < 1 for x in open_ones) <= 1
+        assert sum(map(math.prod, zip(sizes, open_ones))) == pytest.approx(sum(map(math.prod, zip(sizes, p))))
+        total = [t + x for t, x in zip(total, mixing.settle(sizes, p, rng.random, True))]
+    assert [t / runs for t in total] == pytest.approx(p, abs=0.02)
+
+
 def test_language_follows_text_markup_and_host(spark):
     spoken = {"aa": "kala mano tika sulo", "bb": "brext zwond flirsk gluntz"}
     known = spark.createDataFrame([(t, lang) for lang, t in spoken.items()] * 20, "text string, lang string")
@@ -92,3 +104,12 @@ def test_archives_give_every_page_back(spark):
         assert (rows[key].record_type, rows[key].refers_to) == (("revisit", 9) if key in (1, 2) else ("response", None))
         assert rows[key].payload == (None if key in (1, 2) else payload)
     assert warc.round_trip(table.limit(0)).count() == 0
+
+
+def test_shards_are_even_however_keys_are_spread(spark, tmp_path):
+    keys = [*range(500), *(10**6 + i * i for i in range(499)), 10**17]
+    pages = spark.createDataFrame([(k, f"http://a/{k}", f"{k} " * 300) for k in keys], "page_id long, url string, html string")
+    written = warc.write_archives(pages, f"file://{tmp_path}", shard_bytes=100_000)
+    shards = written.groupBy(F.regexp_extract("file", "pages-([0-9]+)", 1)).agg(F.sum("records").alias("records")).collect()
+    assert sum(r.records for r in shards) == len(keys)
+    assert 10 <= len(shards) and max(r.records for r in shards) <= 2 * len(keys) / len(shards)
