@@ -23,6 +23,8 @@ from tablekeep.session import materialize
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
 FAN_IN = 64
+#: Blocks stored in one file: a reader holds them all at once.
+FILE_BLOCKS = 4
 #: Sums of this many products of 8-bit numbers are exact in single precision.
 EXACT_TERMS = 1024
 BLOCK = "ids binary, vectors binary, rounded binary, steps binary, errors binary"
@@ -46,7 +48,7 @@ def _blocks(vectors: DataFrame, rows: int, count: int, name: str) -> DataFrame:
 
     parts = max(1, -(-count // rows))
     dealt = vectors.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
-    return materialize(dealt.groupBy("part").applyInArrow(run, f"part long, {BLOCK}"), "neighbours", name)
+    return materialize(dealt.groupBy("part").applyInArrow(run, f"part long, {BLOCK}"), "neighbours", name, FILE_BLOCKS)
 
 
 def _unpack(row: dict, side: str) -> tuple[np.ndarray, ...]:
@@ -127,11 +129,12 @@ def nearest(
     chosen = chosen.where(F.size("vector") == size)
     rows = _blocks(chosen.select("id", "vector"), block_rows, count, "rows")
     queries = _blocks(chosen.where("query").select("id", "vector"), query_rows, n_queries, "queries")
-    # Every block of queries is sent to every block of rows, by its number.
+    # Every block of queries is sent to every block of rows, by its number.  The
+    # join is by shuffle: a broadcast would gather all these copies at the driver.
     parts = max(1, -(-count // block_rows))
     sent = queries.withColumn("to", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     named = lambda blocks, side: blocks.select(*[F.col(c).alias(f"{side}_{c}") for c in blocks.columns])
-    tiles = named(sent, "q").join(named(rows, "r"), F.col("q_to") == F.col("r_part")).drop("q_to")
+    tiles = named(sent, "q").hint("merge").join(named(rows, "r"), F.col("q_to") == F.col("r_part")).drop("q_to")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,6 +29,13 @@ def test_nearest_equals_brute_force(spark):
     assert neighbours.nearest(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_broadcasts_no_blocks(spark):
+    rows = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.col("id") + 1.0, F.lit(1.0)).alias("embedding"))
+    found = neighbours.nearest(rows, F.col("vec_id") % 2 == 0, k=3, block_rows=20, query_rows=10)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 300
+
+
 def docs(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randint(1, 60)), f"s{i % 4}" if i % 5 else None) for i in range(800)]
