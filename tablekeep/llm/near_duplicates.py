@@ -6,8 +6,8 @@ text order* form one key: two texts share it with a probability that grows with
 their edit similarity.  Texts that share keys are candidates; an alignment of
 their words decides, so that one changed word counts as one.
 
-Where many texts share a key, they are first compared with a few of them.  Of
-the others, only pairs that are still in different classes matter; outlines of
+Every text is first compared with one that shares many keys.  Of the other
+pairs, only those that are still in different classes matter; outlines of
 the texts rule out most of these, and the rest are aligned too.
 """
 
@@ -30,13 +30,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 KEYS = 20
 PICKED = 2
-#: Buckets up to this size compare all their texts at once; larger ones start with centres.
-SMALL_BUCKET = 12
-CENTRES = 8
-#: Texts of a large bucket that one task compares with as many others.
+#: Texts of a bucket that one task compares with as many others.
 BLOCK = 512
 #: Pairs of the same two classes that a block aligns in the first round; later rounds take more.
-PORTION = 50
+PORTION = 2
 #: Texts up to so many words are aligned without cutting them.
 WHOLE = 20_000
 PAIRS_PER_COPY = 500
@@ -244,28 +241,23 @@ def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of different texts ``key, keys`` to compare first.
+    """Pairs ``a < b`` of different texts ``key, keys`` to compare first, at most one per text.
 
-    In a small bucket every pair is compared.  In a large one every text is
-    compared with the bucket's centres: the texts that meet most others over all
-    their buckets.  The original of many edited copies is such a text, though
-    its copies may be too far from each other to be linked directly.  What this
-    leaves apart is for ``_join_classes``."""
+    The centre of a bucket is the text that meets most others over all its
+    buckets.  The original of many edited copies is such a text, though its
+    copies may be too far from each other to be linked directly.  Every text is
+    compared with the foremost centre of its buckets.  What this leaves apart
+    is for ``_join_classes``."""
     members = materialize(texts.select("key", F.explode("keys").alias("bucket")), "near_duplicates", "members")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").withColumn("size", F.col("n"))
     shared = lookup(members, materialize(sizes, "near_duplicates", "sizes"), "bucket", "n", "key").where("size is not null")
     met = F.sum("size").over(Window.partitionBy("key"))
     shared = materialize(shared.withColumn("met", met), "near_duplicates", "shared")
-    large = shared.where(F.col("size") > SMALL_BUCKET)
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "key"))
-    centres = large.withColumn("place", place).where(F.col("place") <= CENTRES)
-    centres = centres.groupBy("bucket").agg(F.first("size").alias("n"), F.collect_list("key").alias("centres"))
-    large = lookup(large.select("key", "bucket"), materialize(centres, "near_duplicates", "centres"), "bucket", "n", "key")
-    large = large.select("key", F.explode("centres").alias("other"))
-    small = shared.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list("key").alias("keys"))
-    small = small.select(F.explode("keys").alias("key"), "keys").select("key", F.explode("keys").alias("other"))
-    pairs = large.union(small).where("key <> other")
-    return pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    first = F.min(F.struct((-F.col("met")).alias("place"), "key"))
+    centres = shared.groupBy("bucket").agg(first.alias("centre"), F.count("*").alias("n"))
+    found = lookup(shared.select("key", "bucket"), materialize(centres, "near_duplicates", "centres"), "bucket", "n", "key")
+    found = found.where(F.col("key") != F.col("centre.key")).groupBy("key").agg(F.min("centre")["key"].alias("other"))
+    return found.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
 
 
 def _links(docs: DataFrame, pairs: DataFrame, key: str, text: str, least: float) -> DataFrame:
@@ -307,11 +299,11 @@ def _links(docs: DataFrame, pairs: DataFrame, key: str, text: str, least: float)
 
 
 def _mixed(texts: DataFrame, named: DataFrame) -> DataFrame:
-    """``key, bucket, n`` of the texts in large buckets that hold several classes."""
+    """``key, bucket, n`` of the texts in buckets that hold several classes."""
     members = texts.select("key", "keys").join(named, "key").select("key", "class", F.explode("keys").alias("bucket"))
     members = materialize(members, "near_duplicates", "buckets")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-    sizes = materialize(sizes.where((F.col("n") > SMALL_BUCKET) & (F.col("low") != F.col("high"))).select("bucket", "n", F.col("n").alias("size")), "near_duplicates", "mixed")
+    sizes = materialize(sizes.where(F.col("low") != F.col("high")).select("bucket", "n", F.col("n").alias("size")), "near_duplicates", "mixed")
     found = lookup(members, sizes, "bucket", "n", "key").where("size is not null")
     return materialize(found.select("key", "bucket", F.col("size").alias("n")), "near_duplicates", "crowded")
 
@@ -349,7 +341,7 @@ def _apart(members: DataFrame, least: float, start: int, portion: int) -> DataFr
 
 
 def _join_classes(docs: DataFrame, texts: DataFrame, classes: DataFrame, key: str, text: str, least: float) -> DataFrame:
-    """``key, class`` of all texts, after the links within large buckets that ``classes`` lacks.
+    """``key, class`` of all texts, after the links within buckets that ``classes`` lacks.
 
     One link joins two classes, so each round aligns only some pairs of every
     two; the next goes on where that was not enough.  At the end every pair is
@@ -366,7 +358,7 @@ def _join_classes(docs: DataFrame, texts: DataFrame, classes: DataFrame, key: st
         pairs = _apart(members.join(named, "key"), least, start, portion).groupBy("a", "b").agg(F.max("full").alias("full"))
         pairs = materialize(pairs, "near_duplicates", "apart")
         full = not pairs.where("full").isEmpty()
-        start, portion = start + portion, 4 * portion
+        start, portion = start + portion, 8 * portion
         if pairs.isEmpty():
             break
         links = _links(docs, pairs.select("a", "b"), key, text, least)
