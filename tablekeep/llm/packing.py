@@ -9,7 +9,9 @@ that the open pieces allow; a completed sequence is not opened again.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
@@ -27,6 +29,12 @@ GROUP_ROWS = 20_000
 PATIENCE = 200
 #: Words remembered per task; a full memory is emptied, which costs only time.
 MEMORY_WORDS = 1_000_000
+#: How a tokenizer may split lower-cased words into parts, and the end of each part's last token.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_END = "</w>"
+#: Words of printable ASCII and Latin letters, without the "<" that special tokens start with, and ``SPLIT`` for them.
+PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]*").fullmatch
+PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+").findall
 
 
 def make_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
@@ -34,26 +42,47 @@ def make_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
 
     The tokenizer of ``vocabulary`` (a tokenizer file's content) drops white
     space and encodes words on their own, so each distinct word is encoded
-    once and remembered."""
+    once and remembered.  A tokenizer that splits words by ``SPLIT`` also encodes
+    their parts on their own.  Plain words, which differ mostly in case and
+    punctuation, are then put together from remembered parts."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
     known: dict[str, bytes] = {}
+    parts: dict[str, bytes] = {}
+    ids_of = tokenizer.get_vocab()
+    closing = np.zeros(max(ids_of.values(), default=0) + 1, bool)
+    closing[[i for token, i in ids_of.items() if token.endswith(WORD_END)]] = True
+    by_parts = json.dumps(SPLIT) in vocabulary and getattr(tokenizer.model, "end_of_word_suffix", None) == WORD_END
+
+    def remember(memory: dict[str, bytes], new: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        """``ids`` holds the ids of all of ``new``, each up to its entry of ``ends``."""
+        encoded, start = ids.tobytes(), 0
+        for text, end in zip(new, (4 * ends).tolist(), strict=True):
+            memory[text] = encoded[start:end]
+            start = end
 
     def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > MEMORY_WORDS:
-            known.clear()
+        for memory in (known, parts):
+            if len(memory) > MEMORY_WORDS:
+                memory.clear()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(known))
+        new = set().union(*split).difference(known)
+        if by_parts:
+            plain = {word: PARTS(word.lower()) for word in new if PLAIN(word)}
+            if unseen := list(set().union(*plain.values()).difference(parts)):
+                found = tokenizer.encode_batch_fast([" ".join(unseen)], add_special_tokens=False)[0]
+                ids = np.array(found.ids, "<u4")
+                remember(parts, unseen, ids, np.flatnonzero(closing[ids]) + 1)
+            for word, own in plain.items():
+                known[word] = b"".join(map(parts.__getitem__, own))
+            new.difference_update(plain)
         if new:
+            new = list(new)
             found = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
             counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
-            start = 0
-            for word, end in zip(new, (4 * np.cumsum(counts)).tolist(), strict=True):
-                known[word] = ids[start:end]
-                start = end
+            remember(known, new, np.array(found.ids, "<u4"), np.cumsum(counts))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
