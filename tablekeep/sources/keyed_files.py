@@ -41,10 +41,11 @@ class KeyedFiles:
         """The rows whose key is ``value``, from the files that may hold it; none for NULL."""
         return self._open(self.files().where(F.lit(value).between(F.col("low"), F.col("high")))).where(F.col(self.key) == F.lit(value))
 
-    def _write(self, rows: DataFrame, count: int) -> DataFrame:
-        """Write ``rows``, ``count`` of them, by key ranges into a fresh folder; returns its files."""
+    def _write(self, rows: DataFrame, count: int, most: int | None = None) -> DataFrame:
+        """Write ``rows``, ``count`` of them, by key ranges into a fresh folder, as ``most`` files at most; returns its files."""
         path = f"{self.root}/data/{uuid.uuid4().hex}"
-        ranged = rows.repartitionByRange(max(1, -(-count // self.file_rows)), self.key).sortWithinPartitions(self.key)
+        files = max(1, -(-count // self.file_rows))
+        ranged = rows.repartitionByRange(min(files, most or files), self.key).sortWithinPartitions(self.key)
         ranged.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path).select(F.col("_metadata.file_path").alias("path"), self.key)
         return written.groupBy("path").agg(F.min(self.key).alias("low"), F.max(self.key).alias("high"), F.count("*").alias("rows"))
@@ -73,9 +74,10 @@ class KeyedFiles:
         new = saved.join(table.select(self.key), self.key, "left_anti").select(*kept.columns)
         parts = [files.join(touched, "path", "left_anti")]
         count = touched.count()
-        for rows in (changed, new):
+        # Ranges differ in size, so a file may hold more than ``file_rows``; rewriting it does not split it.
+        for rows, most in ((changed, count), (new, None)):
             if n := rows.count():
-                parts.append(self._write(rows, n))
+                parts.append(self._write(rows, n, most))
         listed = parts[0]
         for part in parts[1:]:
             listed = listed.unionByName(part)
