@@ -15,6 +15,7 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,13 @@ SEQUENCE = 2048
 GROUP_ROWS = 20_000
 #: Branches looked at before the exact waste bounds, which cost more than a short search, are built.
 PATIENCE = 200
-#: Words remembered per task; a full memory is emptied, which costs only time.
+#: Words remembered per worker process; a full memory is emptied, which costs only time.
 MEMORY_WORDS = 1_000_000
 #: How a tokenizer may split lower-cased words into parts, and the end of each part's last token.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
+#: What such a tokenizer does to a text before it splits it.
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 #: Words of printable ASCII and Latin letters, without the "<" that special tokens start with, and ``SPLIT`` for them.
 PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]*").fullmatch
 PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+").findall
@@ -46,7 +49,7 @@ def make_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
     their parts on their own.  Plain words, which differ mostly in case and
     punctuation, are then put together from remembered parts."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
     tokenizer = Tokenizer.from_str(vocabulary)
     known: dict[str, bytes] = {}
@@ -54,7 +57,16 @@ def make_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
     ids_of = tokenizer.get_vocab()
     closing = np.zeros(max(ids_of.values(), default=0) + 1, bool)
     closing[[i for token, i in ids_of.items() if token.endswith(WORD_END)]] = True
-    by_parts = json.dumps(SPLIT) in vocabulary and getattr(tokenizer.model, "end_of_word_suffix", None) == WORD_END
+    normalizer = json.loads(vocabulary).get("normalizer") or {}
+    by_parts = json.dumps(SPLIT) in vocabulary and normalizer.get("normalizers") == NORMALIZERS
+    by_parts = by_parts and getattr(tokenizer.model, "end_of_word_suffix", None) == WORD_END
+    if by_parts:
+        # Parts are lower-cased and split already, so only their bytes are mapped.
+        part_tokenizer = Tokenizer.from_str(vocabulary)
+        part_tokenizer.normalizer = normalizers.Sequence([])
+        part_tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
 
     def remember(memory: dict[str, bytes], new: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
         """``ids`` holds the ids of all of ``new``, each up to its entry of ``ends``."""
@@ -67,12 +79,15 @@ def make_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
         for memory in (known, parts):
             if len(memory) > MEMORY_WORDS:
                 memory.clear()
+        if by_parts:
+            # Fewer spellings are left to remember.  Special tokens, which start with "<", keep their case.
+            texts = [t.lower() if t.isascii() and "<" not in t else t for t in texts]
         split = [t.replace("\n", " ").split(" ") for t in texts]
         new = set().union(*split).difference(known)
         if by_parts:
             plain = {word: PARTS(word.lower()) for word in new if PLAIN(word)}
             if unseen := list(set().union(*plain.values()).difference(parts)):
-                found = tokenizer.encode_batch_fast([" ".join(unseen)], add_special_tokens=False)[0]
+                found = part_tokenizer.encode_batch_fast([" ".join(unseen)], add_special_tokens=False)[0]
                 ids = np.array(found.ids, "<u4")
                 remember(parts, unseen, ids, np.flatnonzero(closing[ids]) + 1)
             for word, own in plain.items():
@@ -88,6 +103,12 @@ def make_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
+    """``make_encoder``, kept for the next tasks of a worker process, which then know most words."""
+    return make_encoder(vocabulary)
+
+
 def cut(docs: DataFrame, tokenizer_file: str, key: str, text: str, length: int = SEQUENCE) -> DataFrame:
     """The pieces of every document: ``key, piece, start, length, ids_crc32``.
 
@@ -97,7 +118,7 @@ def cut(docs: DataFrame, tokenizer_file: str, key: str, text: str, length: int =
         vocabulary = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = make_encoder(vocabulary)
+        encode = worker_encoder(vocabulary)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
