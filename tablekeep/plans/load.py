@@ -178,7 +178,7 @@ def column_histogram(spark: SparkSession, folder: str) -> DataFrame:
 LOAD_KEY = ["file_name", "line_no"]
 
 
-def _candidate_rows(parsed: DataFrame) -> dict[str, DataFrame]:
+def candidate_rows(parsed: DataFrame) -> dict[str, DataFrame]:
     """Per table: every parsed dump row with its typed columns and the reasons
     that apply before keys are looked at: 'parse', 'type', 'not_null' and the
     CHECKs, the last two evaluated on the typed row."""
@@ -212,48 +212,46 @@ def conform_types_all(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return conform_types(rows, spec, keep=[*LOAD_KEY, "table_name", "error", "line"])
 
 
+def stored_candidates(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The candidate rows of ``parsed``, typed once and read back."""
+    return {name: materialize(rows, "quarantine", f"typed_{name}") for name, rows in candidate_rows(parsed).items()}
+
+
 def quarantine_dump_rows(
-    spark: SparkSession, parsed: DataFrame, parents: dict[str, DataFrame]
+    candidates: dict[str, DataFrame], parents: dict[str, DataFrame]
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Quarantine bad dump rows until no kept row references a quarantined one.
 
-    ``parsed`` holds ``copy_load`` rows (with the raw ``line``).
-    Returns (quarantine, kept rows per table).  ``parents`` holds the typed
-    tables the dump rows add to ('city', 'country').  A row whose non-NULL
-    foreign key matches neither the typed parent nor a kept dump row of the
-    parent is quarantined too; see ``_orphans``."""
-    rows = _candidate_rows(parsed)
+    ``candidates`` holds the rows of ``candidate_rows``, stored, since they are
+    read several times.  Returns (quarantine, kept rows per table).  ``parents``
+    holds the typed tables the dump rows add to ('city', 'country').  A row whose
+    non-NULL foreign key matches neither the typed parent nor a kept dump row of
+    the parent is quarantined too; see ``_orphans``."""
     specs = WORLD
-    # primary key: among rows without reasons, keys held more than once
+    # primary key: among rows without reasons, keys held more than once.  The other
+    # rows, whose keys are often NULL, take no part in the joins.
+    clean = {}
     for name, spec in specs.items():
-        df = rows[name]
-        ok = F.size("reasons") == 0
+        df = candidates[name].where(F.size("reasons") == 0)
         dup = (
-            df.where(ok)
-            .groupBy(*spec.primary_key)
+            df.groupBy(*spec.primary_key)
             .agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > 1)
             .select(*spec.primary_key, F.lit(True).alias("_dup"))
         )
         df = df.join(dup, list(spec.primary_key), "left").withColumn(
-            "reasons",
-            F.when(ok & F.coalesce("_dup", F.lit(False)), F.array(F.lit("primary_key"))).otherwise(F.col("reasons")),
-        ).drop("_dup")
-        rows[name] = materialize(df, "quarantine", f"rows_{name}")
+            "reasons", F.when(F.col("_dup"), F.array(F.lit("primary_key"))).otherwise(F.col("reasons"))
+        )
+        clean[name] = materialize(df.drop("_dup"), "quarantine", f"rows_{name}")
     # foreign keys, to a fixed point, on a narrow graph of keys and references
-    # The typed parents never change, so they are joined once.
-    parent_keys = _parent_keys(parents, specs).withColumn("in_parent", F.lit(True))
-    graph = _key_graph(rows, specs).join(parent_keys, ["ref_table", "ref"], "left").withColumn(
-        "in_parent", F.coalesce("in_parent", F.lit(False))
-    )
-    graph = materialize(graph, "quarantine", "graph")
-    orphans = _orphans(graph).select(*LOAD_KEY, F.lit(True).alias("_orphan"))
+    graph = materialize(_key_graph(clean, specs), "quarantine", "graph")
+    orphans = _orphans(graph, _parent_keys(parents, specs)).select(*LOAD_KEY, F.lit(True).alias("_orphan"))
+    rows = {}
     for name in specs:
-        rows[name] = (
-            rows[name].join(orphans, LOAD_KEY, "left")
-            .withColumn("reasons", F.when(F.col("_orphan"), F.array(F.lit("foreign_key"))).otherwise(F.col("reasons")))
-            .drop("_orphan")
+        checked = clean[name].join(orphans, LOAD_KEY, "left").withColumn(
+            "reasons", F.when(F.col("_orphan"), F.array(F.lit("foreign_key"))).otherwise(F.col("reasons"))
         )
+        rows[name] = checked.drop("_orphan").unionByName(candidates[name].where(F.size("reasons") > 0))
     quarantine = None
     for name in specs:
         q = rows[name].where(F.size("reasons") > 0).select(*LOAD_KEY, "table_name", "reasons", "line")
@@ -264,41 +262,49 @@ def quarantine_dump_rows(
     return quarantine, kept
 
 
-def _orphans(graph: DataFrame) -> DataFrame:
+def _orphans(graph: DataFrame, parent_keys: DataFrame) -> DataFrame:
     """The rows of ``graph`` that refer to no parent, or only to rows that are themselves orphans.
 
-    Kept dump keys are unique, so a key is gone as soon as its row is.  Each
-    round therefore looks only for rows that refer to the keys lost in the
-    round before, and no row is found twice.  The graph itself is never
-    rewritten; there are as many rounds as the longest chain of references."""
-    referring = graph.where(F.col("ok") & F.col("ref").isNotNull() & ~F.col("in_parent"))
-    referring = referring.select(*LOAD_KEY, "table_name", "key", "ref_table", "ref")
-    kept = graph.where(F.col("ok") & F.col("key").isNotNull()).select(F.col("table_name").alias("ref_table"), F.col("key").alias("ref"))
-    lost = found = materialize(referring.join(kept, ["ref_table", "ref"], "left_anti"), "quarantine", "lost")
+    Many rows refer to the same few keys, so the distinct keys are compared with
+    the parents, not the rows.  Kept dump keys are unique, so a key is gone as
+    soon as its row is.  Each round therefore looks only for rows that refer to
+    the keys lost in the round before, and no row is found twice.  The graph itself
+    is never rewritten; there are as many rounds as the longest chain of references."""
+    reference = ["ref_table", "ref"]
+    refs = materialize(graph.where(F.col("ref").isNotNull()).select(*reference).distinct(), "quarantine", "refs")
+    in_parent = parent_keys.join(refs, reference, "left_semi").distinct()
+    outside = materialize(refs.join(in_parent, reference, "left_anti"), "quarantine", "outside")
+    referring = graph.join(outside, reference, "left_semi")
+    lost_keys = outside.join(_own_keys(graph), reference, "left_anti")
+    found = None
     while True:
-        keys = lost.where(F.col("key").isNotNull()).select(F.col("table_name").alias("ref_table"), F.col("key").alias("ref"))
-        lost = materialize(referring.join(keys, ["ref_table", "ref"], "left_semi"), "quarantine", "lost")
+        lost = materialize(referring.join(lost_keys, reference, "left_semi"), "quarantine", "lost")
+        found = lost if found is None else found.unionByName(lost)
         if lost.isEmpty():
             return found
-        found = found.unionByName(lost)
+        lost_keys = _own_keys(lost)
+
+
+def _own_keys(graph: DataFrame) -> DataFrame:
+    """The rows' own keys, named as references to them."""
+    return graph.where(F.col("key").isNotNull()).select(F.col("table_name").alias("ref_table"), F.col("key").alias("ref"))
 
 
 def _key_graph(rows: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
-    """One narrow row per dump row: its own key (for single-column keys), the
-    table and key it references, and whether it is still kept.  Keys are
-    compared as text within a referenced table."""
+    """One narrow row per dump row without reasons: its own key (for single-column
+    keys) and the table and key it references.  Keys are compared as text within
+    a referenced table."""
     parts = []
     for name, spec in specs.items():
         key = spec.primary_key[0] if len(spec.primary_key) == 1 else None
         fk = spec.foreign_keys[0] if spec.foreign_keys else None
         parts.append(
-            rows[name].select(
+            rows[name].where(F.size("reasons") == 0).select(
                 *LOAD_KEY,
                 F.lit(name).alias("table_name"),
                 (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("key"),
                 F.lit(fk.parent if fk else None).cast("string").alias("ref_table"),
                 (F.col(fk.columns[0]).cast("string") if fk else F.lit(None).cast("string")).alias("ref"),
-                (F.size("reasons") == 0).alias("ok"),
             )
         )
     graph = parts[0]
@@ -316,20 +322,19 @@ def _parent_keys(parents: dict[str, DataFrame], specs: dict[str, TableSpec]) ->
                 F.lit(fk.parent).alias("ref_table"), F.col(fk.parent_columns[0]).cast("string").alias("ref")
             ).where(F.col("ref").isNotNull())
             out = keys if out is None else out.unionByName(keys)
-    return out.distinct()
+    return out
 
 
 def publish_quarantine(
-    spark: SparkSession,
-    parsed: DataFrame,
+    candidates: dict[str, DataFrame],
     parents: dict[str, DataFrame],
     current: dict[str, DataFrame],
     store: VersionStore,
 ) -> DataFrame:
-    """Quarantine the parsed dump rows and publish, as one version, the
+    """Quarantine the bad ones of the stored ``candidates`` and publish, as one version, the
     quarantine (with the raw lines) and each table with its kept dump rows
     replacing the rows of the same key.  Returns the staged quarantine."""
-    quarantine, kept = quarantine_dump_rows(spark, parsed, parents)
+    quarantine, kept = quarantine_dump_rows(candidates, parents)
     nxt = {}
     for name, spec in WORLD.items():
         key = list(spec.primary_key)
@@ -349,14 +354,14 @@ def load_dump_quarantine(spark: SparkSession, folder: str, root: str | None = No
     current = {n: read_table(spark, folder, n) for n in WORLD}
     parsed = materialize(dumps.parsed_lines(read_table(spark, folder, "dump_lines")), "load_dump_quarantine", "parsed")
     store = VersionStore(spark, root or job_folder(spark, "load_dump_quarantine"))
-    staged = publish_quarantine(spark, parsed, parents, current, store)
+    staged = publish_quarantine(stored_candidates(parsed), parents, current, store)
     return staged.select(*LOAD_KEY, "table_name", "reasons")
 
 
-def load_summary(spark: SparkSession, parsed: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def load_summary(parsed: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Per dump file and table: data lines, lines with a parse error, and lines
     kept and quarantined by the quarantine load."""
-    quarantine, _ = quarantine_dump_rows(spark, parsed, parents)
+    quarantine, _ = quarantine_dump_rows(stored_candidates(parsed), parents)
     held = quarantine.groupBy("file_name", "table_name").agg(F.count(F.lit(1)).alias("quarantined"))
     lines = parsed.groupBy("file_name", "table_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
@@ -376,4 +381,4 @@ def dump_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One reconciliation row per dump file and World table of a quarantine load."""
     parents = {n: read_table(spark, folder, n) for n in ("city", "country")}
     parsed = materialize(dumps.parsed_lines(read_table(spark, folder, "dump_lines")), "dump_load_summary", "parsed")
-    return load_summary(spark, parsed.where(F.col("table_name").isin(*WORLD)), parents)
+    return load_summary(parsed.where(F.col("table_name").isin(*WORLD)), parents)

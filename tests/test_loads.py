@@ -189,6 +189,26 @@ def test_load_dump_quarantine(spark, folder, tables, scratch):
     assert got == _quarantine(tables)
 
 
+def test_orphans_are_found_by_distinct_keys(spark, monkeypatch):
+    schema = "file_name string, line_no long, table_name string, key string, ref_table string, ref string"
+    # Cities of a country that exists, of a missing one, and of one whose capital is itself an orphan.
+    rows = [("f", n, "city", str(n), "country", ["AAA", "BBB", "CCC"][n % 3]) for n in range(30)]
+    rows += [("f", 30, "country", "CCC", "city", "1"), ("f", 31, "country", "DDD", None, None)]
+    parents = spark.createDataFrame([("country", "AAA"), ("country", "AAA")], "ref_table string, ref string")
+    sizes, materialize = {}, load.materialize
+
+    def counted(df, job, name):
+        stored = materialize(df, job, name)
+        sizes.setdefault(name, stored.count())
+        return stored
+
+    monkeypatch.setattr(load, "materialize", counted)
+    found = Counter(r.line_no for r in load._orphans(spark.createDataFrame(rows, schema), parents).collect())
+    assert found == Counter([*(n for n in range(30) if n % 3), 30])
+    # Only distinct keys meet the parents: three countries and one city.
+    assert (sizes["refs"], sizes["outside"]) == (4, 3)
+
+
 # ---- profiles -----------------------------------------------------------------------------
 
 
