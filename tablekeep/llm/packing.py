@@ -28,8 +28,8 @@ SEQUENCE = 2048
 GROUP_ROWS = 20_000
 #: Branches looked at before the exact waste bounds, which cost more than a short search, are built.
 PATIENCE = 200
-#: Words remembered per worker process; a full memory is emptied, which costs only time.
-MEMORY_WORDS = 1_000_000
+#: Words remembered per worker process, about 200 bytes each; those not met for longest are forgotten, which costs only time.
+MEMORY_WORDS = 300_000
 #: How a tokenizer may split lower-cased words into parts, and the end of each part's last token.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
@@ -47,13 +47,17 @@ def make_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
     space and encodes words on their own, so each distinct word is encoded
     once and remembered.  A tokenizer that splits words by ``SPLIT`` also encodes
     their parts on their own.  Plain words, which differ mostly in case and
-    punctuation, are then put together from remembered parts."""
+    punctuation, are then put together from remembered parts.
+
+    A part is encoded like a word of the same spelling, so both share one
+    memory.  Its younger half holds what was met lately; when that is full, it
+    becomes the older half, and what only the old one held is forgotten."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
     tokenizer = Tokenizer.from_str(vocabulary)
     known: dict[str, bytes] = {}
-    parts: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
     ids_of = tokenizer.get_vocab()
     closing = np.zeros(max(ids_of.values(), default=0) + 1, bool)
     closing[[i for token, i in ids_of.items() if token.endswith(WORD_END)]] = True
@@ -68,36 +72,43 @@ def make_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
 
-    def remember(memory: dict[str, bytes], new: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+    def unknown(words: set[str]) -> set[str]:
+        """Those of ``words`` that are not remembered; all others are in the younger half afterwards."""
+        missing = words.difference(known)
+        again = {word: older[word] for word in missing if word in older}
+        known.update(again)
+        return missing.difference(again)
+
+    def remember(new: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
         """``ids`` holds the ids of all of ``new``, each up to its entry of ``ends``."""
         encoded, start = ids.tobytes(), 0
         for text, end in zip(new, (4 * ends).tolist(), strict=True):
-            memory[text] = encoded[start:end]
+            known[text] = encoded[start:end]
             start = end
 
     def encode(texts: list[str]) -> list[bytes]:
-        for memory in (known, parts):
-            if len(memory) > MEMORY_WORDS:
-                memory.clear()
+        nonlocal known, older
+        if len(known) > MEMORY_WORDS // 2:
+            known, older = {}, known
         if by_parts:
             # Fewer spellings are left to remember.  Special tokens, which start with "<", keep their case.
             texts = [t.lower() if t.isascii() and "<" not in t else t for t in texts]
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(known)
+        new = unknown(set().union(*split))
         if by_parts:
             plain = {word: PARTS(word.lower()) for word in new if PLAIN(word)}
-            if unseen := list(set().union(*plain.values()).difference(parts)):
+            if unseen := list(unknown(set().union(*plain.values()))):
                 found = part_tokenizer.encode_batch_fast([" ".join(unseen)], add_special_tokens=False)[0]
                 ids = np.array(found.ids, "<u4")
-                remember(parts, unseen, ids, np.flatnonzero(closing[ids]) + 1)
+                remember(unseen, ids, np.flatnonzero(closing[ids]) + 1)
             for word, own in plain.items():
-                known[word] = b"".join(map(parts.__getitem__, own))
+                known[word] = b"".join(map(known.__getitem__, own))
             new.difference_update(plain)
         if new:
             new = list(new)
             found = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
-            remember(known, new, np.array(found.ids, "<u4"), np.cumsum(counts))
+            remember(new, np.array(found.ids, "<u4"), np.cumsum(counts))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
